@@ -15,7 +15,7 @@ def finite(col: str | Column) -> Column:
 def well_formed_day(col: str | Column) -> Column:
     """True when the text is 'YYYY-MM-DD' and names a real calendar date (NULL is false)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(DS_PATTERN) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull(),
+    return F.coalesce(c.rlike(DS_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
                       F.lit(False))
 
 

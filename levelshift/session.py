@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # a local session is its own cluster: a fresh folder on this machine is shared by all its tasks
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this session")
     return path.rstrip("/")
