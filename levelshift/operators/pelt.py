@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 
 REL_TOL = 1e-9
+EXACT_PAIRS_UP_TO = 2048
 
 MODELS = ("l2", "l1", "normal", "rbf")
 
@@ -182,11 +183,16 @@ class _L1Cost:
 def kth_pairwise_sqdist(x: np.ndarray, k: int) -> float:
     """The k-th smallest (0-based) squared difference over pairs i < j of a 1-D sample.
 
-    Bisection on the difference with an exact pair count from a sorted copy, so it
-    needs O(n) memory instead of the n^2 / 2 distances.
+    Short samples list every pair.  Longer ones bisect on the difference with a
+    pair count from a sorted copy, so they need O(n) memory instead of the
+    n^2 / 2 distances (exact up to rounding of x + d).
     """
     xs = np.sort(np.asarray(x, dtype=np.float64))
     n = xs.shape[0]
+    if n <= EXACT_PAIRS_UP_TO:
+        iu = np.triu_indices(n, 1)
+        d = xs[iu[1]] - xs[iu[0]]
+        return float(np.partition(d, k)[k]) ** 2
     idx = np.arange(n)
 
     def count_le(d: float) -> int:

@@ -75,7 +75,7 @@ def min_length_filter(points: DataFrame, m: int = 10) -> DataFrame:
     series on the large side instead of funnelling it into one task.
     """
     keep = series_lengths(points).where(F.col("n_points") >= m).select("user_id", "ds")
-    return usable(points).join(keep, ["user_id", "ds"], "left_semi")
+    return usable(points).join(keep, ["user_id", "ds"], "left_semi").select(*EVENT_COLUMNS)
 
 
 def min_length_filter_report(spark: SparkSession, tables_dir: str, m: int = 10) -> DataFrame:
@@ -266,3 +266,86 @@ def approx_series_length_quantiles(points: DataFrame, accuracy: int = 10000) ->
 
 def approx_series_length_quantiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_series_length_quantiles(metric_points(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what some of the queries above return, over
+# the tables registered as views of their own names.  Tests compare against it.
+
+_VALID = ("user_id IS NOT NULL AND ts IS NOT NULL AND ds IS NOT NULL AND value IS NOT NULL "
+          "AND isfinite(value)")
+_GOOD_DS = ("coalesce(regexp_full_match(ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+            "AND try_strptime(ds, '%Y-%m-%d') IS NOT NULL, false)")
+
+ROW_COUNT_SQL = "SELECT count(*) AS n FROM metric_points"
+
+FILTER_DAY_SQL = "SELECT user_id, ts, value, ds FROM metric_points WHERE ds = '2025-03-05'"
+
+PROJECT_EVENTS_SQL = "SELECT user_id, ts, value, ds FROM metric_points"
+
+DEDUPE_POINTS_SQL = "SELECT DISTINCT user_id, ts, value, ds FROM metric_points"
+
+MIN_LENGTH_FILTER_SQL = f"""
+WITH v AS (SELECT user_id, ts, value, ds FROM metric_points WHERE {_VALID})
+SELECT user_id, ts, value, ds FROM v
+WHERE (user_id, ds) IN (SELECT (user_id, ds) FROM v GROUP BY user_id, ds HAVING count(*) >= 10)
+"""
+
+LATE_POINTS_SQL = f"""
+SELECT user_id, ts, value, ds, strftime(ts, '%Y-%m-%d') AS event_day,
+       CAST(CAST(ds AS DATE) - CAST(ts AS DATE) AS INTEGER) AS days_late
+FROM metric_points
+WHERE ts IS NOT NULL AND {_GOOD_DS} AND strftime(ts, '%Y-%m-%d') <> ds
+"""
+
+QUARANTINE_BAD_POINTS_SQL = f"""
+SELECT * FROM (
+  SELECT user_id, ts, value, ds,
+         CASE WHEN user_id IS NULL THEN 'null_user'
+              WHEN ts IS NULL THEN 'null_ts'
+              WHEN NOT {_GOOD_DS} THEN 'bad_ds'
+              WHEN value IS NULL OR NOT isfinite(value) THEN 'bad_value' END AS reason
+  FROM metric_points) WHERE reason IS NOT NULL
+"""
+
+POINTS_QUALITY_REPORT_SQL = f"""
+WITH g AS (SELECT user_id, ts, value, ds, count(*) AS c FROM metric_points GROUP BY ALL)
+SELECT ds, sum(c)::BIGINT AS rows,
+       sum(CASE WHEN user_id IS NULL THEN c ELSE 0 END)::BIGINT AS null_user,
+       sum(CASE WHEN ts IS NULL THEN c ELSE 0 END)::BIGINT AS null_ts,
+       sum(CASE WHEN value IS NULL OR NOT isfinite(value) THEN c ELSE 0 END)::BIGINT AS bad_value,
+       sum(CASE WHEN NOT {_GOOD_DS} THEN c ELSE 0 END)::BIGINT AS malformed_ds,
+       sum(c - 1)::BIGINT AS repeats,
+       sum(CASE WHEN ts IS NOT NULL AND {_GOOD_DS} AND strftime(ts, '%Y-%m-%d') <> ds THEN c ELSE 0 END)::BIGINT AS late,
+       sum(CASE WHEN {_VALID} THEN c ELSE 0 END)::BIGINT AS valid
+FROM g GROUP BY ds
+"""
+
+_LENGTHS = f"(SELECT user_id, ds, count(*) AS n_points FROM metric_points WHERE {_VALID} GROUP BY user_id, ds)"
+
+SERIES_LENGTH_PROFILE_SQL = f"""
+SELECT ds, count(*) AS series, sum(n_points)::BIGINT AS points, min(n_points)::BIGINT AS min_len,
+       quantile_disc(n_points, 0.5)::BIGINT AS median_len, max(n_points)::BIGINT AS max_len,
+       count(*) FILTER (WHERE n_points < 10) AS short_series,
+       max(n_points) / sum(n_points) AS top_share
+FROM {_LENGTHS} GROUP BY ds
+"""
+
+TOP_SERIES_BY_LENGTH_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_points DESC, user_id, ds) AS INTEGER) AS rank,
+       user_id, ds, n_points
+FROM {_LENGTHS} ORDER BY n_points DESC, user_id, ds LIMIT 20
+"""
+
+HOT_KEY_SHARE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, user_id) AS INTEGER) AS rank, user_id, rows,
+       rows / (SELECT count(*) FROM metric_points) AS share
+FROM (SELECT user_id, count(*) AS rows FROM metric_points WHERE user_id IS NOT NULL GROUP BY user_id)
+ORDER BY rows DESC, user_id LIMIT 10
+"""
+
+VALUE_PROFILE_SQL = f"""
+SELECT user_id, ds, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
+       min(value) AS min_value, max(value) AS max_value, min(ts) AS first_ts, max(ts) AS last_ts
+FROM metric_points WHERE {_VALID} GROUP BY user_id, ds
+"""

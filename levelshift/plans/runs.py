@@ -64,3 +64,29 @@ def run_parameters(runs: DataFrame) -> DataFrame:
 
 def run_parameters_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_parameters(task_runs(spark, tables_dir))
+
+
+# Plain SQL (DuckDB dialect) stating what the reports above return.
+
+RUN_LATEST_STATE_SQL = """
+SELECT dag_id, task_id, ds, arg_max(run_id, run_id) AS run_id, arg_max(try_number, run_id) AS try_number,
+       arg_max(state, run_id) AS state
+FROM task_runs GROUP BY dag_id, task_id, ds
+"""
+
+DAYS_TO_RERUN_SQL = """
+WITH d AS (SELECT DISTINCT ds FROM task_runs WHERE dag_id = 'change_point_daily'),
+     l AS (SELECT ds, arg_max(state, run_id) AS last_state FROM task_runs
+           WHERE dag_id = 'change_point_daily' AND task_id = 'detect_change_points' GROUP BY ds)
+SELECT d.ds, l.last_state FROM d LEFT JOIN l USING (ds)
+WHERE l.last_state IS NULL OR l.last_state <> 'success'
+"""
+
+RUN_DURATION_STATS_SQL = """
+SELECT dag_id, task_id, count(*) AS tries,
+       count(*) FILTER (WHERE state IN ('failed', 'up_for_retry', 'upstream_failed')) AS failures,
+       count(*) FILTER (WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL) AS finished,
+       avg(epoch(end_ts) - epoch(start_ts)) AS mean_seconds,
+       max(epoch(end_ts) - epoch(start_ts)) AS max_seconds
+FROM task_runs GROUP BY dag_id, task_id
+"""

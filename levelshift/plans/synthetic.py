@@ -197,3 +197,19 @@ def generate_events_from_settings_report(spark: SparkSession, tables_dir: str,
                                          out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or f"{shared_dir(spark)}/generated_events"
     return generate_events_from_settings(gen_settings(spark, tables_dir), out_dir)
+
+
+# Plain SQL (DuckDB dialect) stating which parameter sets may run.
+VALIDATE_GEN_SETTINGS_SQL = """
+SELECT setting_id, reason IS NULL AS ok, reason FROM (
+  SELECT setting_id,
+    CASE WHEN NOT coalesce(regexp_full_match(ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           AND try_strptime(ds, '%Y-%m-%d') IS NOT NULL, false) THEN 'ds'
+         WHEN users IS NULL OR users < 1 THEN 'users'
+         WHEN min_points IS NULL OR min_points < 23 THEN 'min_points'
+         WHEN max_points IS NULL OR max_points < min_points THEN 'max_points'
+         WHEN skew_user_prob IS NULL OR skew_user_prob < 0 OR skew_user_prob > 1 THEN 'skew_user_prob'
+         WHEN skew_multiplier IS NULL OR skew_multiplier < 1 THEN 'skew_multiplier'
+         WHEN seed IS NULL THEN 'seed' END AS reason
+  FROM gen_settings)
+"""
