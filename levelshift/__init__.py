@@ -8,3 +8,14 @@ files, writes Parquet and hands results to pandas through Arrow.
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+import sys as _sys
+
+try:
+    # Functions from this package run inside Python workers (grouped maps); ship them
+    # by value so executors need not have the package installed or on their path.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except ImportError:
+    pass

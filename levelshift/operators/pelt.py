@@ -303,12 +303,123 @@ def needs_values(model: str) -> bool:
 
 # ---------------------------------------------------------------- the search
 
+def _gt(a: float, b: float) -> bool:
+    return a - b > REL_TOL * (abs(a) if abs(a) > abs(b) else abs(b))
+
+
+def _mean_cost_search(g: GridSeries, penalty: float, model: str, min_size: int, prune: bool,
+                      vector_from: int = 48) -> list[int]:
+    """The search for the mean-based costs.
+
+    Kept candidate sets are usually a handful of starts, where per-call numpy
+    overhead dominates, so they are scanned with a scalar loop over Python
+    lists.  When pruning is weak (large penalties, long quiet series) the set
+    grows; past ``vector_from`` it moves into a preallocated numpy buffer and
+    each step is a few vector operations.  Both paths do the same float
+    operations, so they agree exactly.
+    """
+    pos = g.pos.tolist()
+    S1 = g.s1.tolist()
+    S2 = g.s2.tolist()
+    G = len(pos) - 1
+    vec = _MeanCost(g, model)
+    normal = model == "normal"
+    log = np.log
+    tol = REL_TOL
+    inf = float("inf")
+    F = [inf] * (G + 1)
+    F[0] = 0.0
+    Fa = np.full(G + 1, inf)
+    Fa[0] = 0.0
+    prev = [0] * (G + 1)
+    live = [0]                       # small mode: ascending list of kept starts
+    buf = None                       # large mode: kept starts in buf[:nl]
+    nl = 0
+    for k in range(1, G + 1):
+        t = pos[k]
+        if buf is None and len(live) >= vector_from:
+            buf = np.empty(G + 1, dtype=np.int64)
+            nl = len(live)
+            buf[:nl] = live
+        if buf is not None:
+            ntried = nl
+            while ntried and t - pos[int(buf[ntried - 1])] < min_size:
+                ntried -= 1
+            if ntried:
+                ta = buf[:ntried]
+                base_a = Fa[ta] + vec(ta, k)
+                mn = float(base_a.min()) + penalty
+                prev[k] = int(ta[int(np.argmax(~greater(base_a + penalty, mn)))])
+                F[k] = mn
+                Fa[k] = mn
+                if prune:
+                    kept = ta[~greater(base_a, mn)]
+                    rest = buf[ntried:nl].copy()
+                    nk = kept.shape[0]
+                    buf[:nk] = kept
+                    buf[nk:nk + rest.shape[0]] = rest
+                    nl = nk + rest.shape[0]
+            if F[k] != inf and k < G:
+                buf[nl] = k
+                nl += 1
+            if nl < vector_from // 2:
+                live = buf[:nl].tolist()
+                buf = None
+            continue
+        ntried = len(live)
+        while ntried and t - pos[live[ntried - 1]] < min_size:
+            ntried -= 1
+        if ntried:
+            tried = live[:ntried]
+            s1k, s2k = S1[k], S2[k]
+            base = []
+            for s in tried:
+                m = t - pos[s]
+                d1 = s1k - S1[s]
+                c = (s2k - S2[s]) - d1 * d1 / m
+                if c < 0.0:
+                    c = 0.0
+                if normal:
+                    c = m * float(log(c / m + 1e-6))
+                base.append(F[s] + c)
+            mn = min(base) + penalty
+            amn = abs(mn)
+            for i, b in enumerate(base):
+                bp = b + penalty
+                d = bp - mn
+                if d <= 0.0 or d <= tol * (abs(bp) if abs(bp) > amn else amn):
+                    prev[k] = tried[i]
+                    break
+            F[k] = mn
+            Fa[k] = mn
+            if prune:
+                keep = []
+                for s, b in zip(tried, base):
+                    d = b - mn
+                    if d <= 0.0 or d <= tol * (abs(b) if abs(b) > amn else amn):
+                        keep.append(s)
+                tried = keep
+            live = tried + live[ntried:]
+        if F[k] != inf and k < G:
+            live.append(k)
+    if F[G] == inf:
+        return [g.n]
+    ends = []
+    k = G
+    while k > 0:
+        ends.append(pos[k])
+        k = prev[k]
+    return ends[::-1]
+
+
 def segment_ends(g: GridSeries, penalty: float, model: str = "l2", min_size: int = 2,
                  prune: bool = True, cost=None) -> list[int]:
     """Segment ends b1 < ... < bk < n followed by n, from the penalised search."""
     G = g.pos.shape[0] - 1
     if G <= 0:
         return [g.n] if g.n > 0 else []
+    if cost is None and model in ("l2", "normal"):
+        return _mean_cost_search(g, float(penalty), model, min_size, prune)
     cost = cost if cost is not None else make_cost(g, model)
     pos = g.pos
     F = np.full(G + 1, np.inf)

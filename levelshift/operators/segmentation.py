@@ -1,12 +1,14 @@
 """Spark operator: segment every keyed series with the PELT kernel.
 
-Plan shape: hash-partition the points by the series key, sort each partition by
-(key, ts, value), and run a grouped map whose function receives each series as an
-*iterator* of Arrow batches already in time order (a secondary sort: the grouped
-map needs only key order, which the sort provides, so Spark adds no second sort).
-The kernel folds the stream into grid-point prefix sums, so a long series is
-never materialised as a pandas frame; memory per series is O(n / jump) for the
-mean-based costs.  Only the key, time and value columns cross into Python.
+Plan shape: hash-partition the points by the series key and sort each partition
+by (key, ts, value), so every series is one contiguous, time-ordered run inside
+one partition (a secondary sort).  A partition function then streams the Arrow
+batches, splits them into series with vectorised key comparisons, and feeds
+each run to the kernel, which folds it into grid-point prefix sums.  A long
+series is never materialised as a pandas frame (memory per series is
+O(n / jump) for the mean-based costs), and a short one costs a few array
+slices rather than a pandas frame of its own.  Only the key, time and value
+columns cross into Python.
 """
 
 from typing import Any, Iterator, Sequence, Tuple
@@ -64,32 +66,79 @@ class _OrderGuard:
         self.last = (ts[-1], val[-1])
 
 
-def _stream_series(batches, ts_col, value_col, jump, keep_values):
-    acc = SeriesAccumulator(jump, keep_values)
-    guard = _OrderGuard()
-    for b in batches:
-        if b.shape[0] == 0:
-            continue
-        ts = _ts_ticks(b[ts_col])
-        val = b[value_col].to_numpy(np.float64)
-        guard.check(ts, val)
-        acc.feed(val, ts)
-    return acc
-
-
 def _key_values(key) -> list:
     return [k.item() if hasattr(k, "item") else k for k in key]
 
 
-def ordered_groups(points: DataFrame, keys: Sequence[str], ts_col: str, value_col: str,
-                   partitions: int | None):
-    """Points hash-partitioned by key and sorted by (key, ts, value) within partitions."""
+def _series_chunks(batches, keys, ts_col, value_col):
+    """Split a partition's ordered batches into per-series runs.
+
+    Yields (key, values, ticks) with the key as a tuple; consecutive runs with an
+    equal key are pieces of the same series cut by a batch boundary.
+    """
+    for b in batches:
+        n = b.shape[0]
+        if n == 0:
+            continue
+        kb = b[keys]
+        change = np.zeros(n, dtype=bool)
+        change[0] = True
+        if n > 1:
+            for k in keys:
+                col = kb[k].to_numpy()
+                change[1:] |= col[1:] != col[:-1]
+        starts = np.flatnonzero(change).tolist() + [n]
+        vals = b[value_col].to_numpy(np.float64)
+        ticks = _ts_ticks(b[ts_col])
+        kcols = [kb[k].to_numpy() for k in keys]
+        for a, e in zip(starts[:-1], starts[1:]):
+            yield tuple(c[a] for c in kcols), vals[a:e], ticks[a:e]
+
+
+def _map_series(batches, keys, ts_col, value_col, jump, keep_values, on_series):
+    """Feed every series of an ordered partition to an accumulator; call on_series at its end."""
+    cur, acc, guard = None, None, None
+    for key, vals, ticks in _series_chunks(batches, keys, ts_col, value_col):
+        if acc is None or key != cur:
+            if acc is not None:
+                yield from on_series(cur, acc)
+            cur, acc, guard = key, SeriesAccumulator(jump, keep_values), _OrderGuard()
+        guard.check(ticks, vals)
+        acc.feed(vals, ticks)
+    if acc is not None:
+        yield from on_series(cur, acc)
+
+
+def ordered_partitions(points: DataFrame, keys: Sequence[str], ts_col: str, value_col: str,
+                       partitions: int | None) -> DataFrame:
+    """Points hash-partitioned by key and sorted by (key, ts, value) within partitions.
+
+    Every series is then one contiguous, time-ordered run inside one partition.
+    """
     spark = points.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (points.select(*keys, ts_col, value_col)
             .repartition(n, *keys)
-            .sortWithinPartitions(*keys, ts_col, value_col)
-            .groupBy(*keys))
+            .sortWithinPartitions(*keys, ts_col, value_col))
+
+
+def _batched(rows_iter, columns, ts_fields=(), every: int = 4096):
+    """Group row lists into pandas frames (timestamps given as int64 ticks)."""
+    buf = []
+
+    def frame():
+        pdf = pd.DataFrame(buf, columns=columns)
+        for c in ts_fields:
+            pdf[c] = _ticks_ts(pdf[c])
+        return pdf
+
+    for rows in rows_iter:
+        buf.extend(rows)
+        if len(buf) >= every:
+            yield frame()
+            buf = []
+    if buf:
+        yield frame()
 
 
 def segment_series(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *,
@@ -111,24 +160,25 @@ def segment_series(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *
                           + SEGMENT_FIELDS)
     pens = [float(p) for p in penalties]
     keep = needs_values(model)
+    columns = schema.fieldNames()
 
-    def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = _stream_series(batches, ts_col, value_col, jump, keep)
+    def on_series(key, acc):
         if acc.n < min_points:
             return
         g = acc.finish()
         kv = _key_values(key)
-        out = []
+        rows = []
         for pen in pens:
             ends = segment_ends(g, pen, model=model, min_size=min_size, prune=prune)
             for no, (s, e, m, t0, t1, mean, sd, cost) in enumerate(segments(g, ends, model), 1):
-                out.append(kv + [model, pen, g.n, no, s, e, m, t0, t1, mean, sd, cost])
-        pdf = pd.DataFrame(out, columns=schema.fieldNames())
-        pdf["start_ts"] = _ticks_ts(pdf["start_ts"])
-        pdf["end_ts"] = _ticks_ts(pdf["end_ts"])
-        yield pdf
+                rows.append(kv + [model, pen, g.n, no, s, e, m, t0, t1, mean, sd, cost])
+        yield rows
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series = _map_series(batches, keys, ts_col, value_col, jump, keep, on_series)
+        yield from _batched(series, columns, ("start_ts", "end_ts"))
 
-    return ordered_groups(points, keys, ts_col, value_col, partitions).applyInPandas(run, schema)
+    return ordered_partitions(points, keys, ts_col, value_col, partitions).mapInPandas(run, schema)
 
 
 def breaks_from_segments(segs: DataFrame, keys: Sequence[str] = ("user_id", "ds")) -> DataFrame:
@@ -159,9 +209,9 @@ def smallest_penalty_for_budget(points: DataFrame, ladder: Sequence[float], max_
     ])
     lad = [float(p) for p in ladder]
     keep = needs_values(model)
+    columns = schema.fieldNames()
 
-    def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = _stream_series(batches, ts_col, value_col, jump, keep)
+    def on_series(key, acc):
         if acc.n < min_points:
             return
         g = acc.finish()
@@ -171,8 +221,11 @@ def smallest_penalty_for_budget(points: DataFrame, ladder: Sequence[float], max_
             if k <= max_breaks:
                 pen, brk = p, k
                 break
-        pdf = pd.DataFrame([_key_values(key) + [pen, brk]], columns=schema.fieldNames())
-        pdf["breaks"] = pdf["breaks"].astype("Int32")
-        yield pdf
+        yield [_key_values(key) + [pen, brk]]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _batched(_map_series(batches, keys, ts_col, value_col, jump, keep, on_series), columns):
+            pdf["breaks"] = pdf["breaks"].astype("Int32")
+            yield pdf
 
-    return ordered_groups(points, keys, ts_col, value_col, partitions).applyInPandas(run, schema)
+    return ordered_partitions(points, keys, ts_col, value_col, partitions).mapInPandas(run, schema)

@@ -90,3 +90,15 @@ def test_pairwise_order_statistic(values):
     d = sorted((a - b) ** 2 for i, a in enumerate(x) for b in x[i + 1:])
     for k in {0, len(d) // 2, len(d) - 1}:
         assert kth_pairwise_sqdist(x, k) == pytest.approx(d[k], rel=1e-12, abs=1e-12)
+
+
+@settings(max_examples=80, deadline=None)
+@given(series, st.sampled_from([1, 5]), st.sampled_from([1.0, 10.0, 1000.0]), st.sampled_from([2, 4, 7]))
+def test_vector_mode_matches_scalar_mode(values, jump, penalty, vector_from):
+    from levelshift.operators.pelt import _mean_cost_search
+
+    g = accumulate(np.array(values, dtype=float), jump=jump)
+    for prune in (True, False):
+        for model in ("l2", "normal"):
+            got = _mean_cost_search(g, penalty, model, 2, prune, vector_from=vector_from)
+            assert got == search(values, penalty, jump=jump, prune=prune, model=model)
