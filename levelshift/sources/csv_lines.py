@@ -24,31 +24,39 @@ def data_lines(lines: DataFrame) -> DataFrame:
             .withColumn("fields", split_fields(F.col("line"))))
 
 
+def _parse_once(d: DataFrame, parsed: list) -> DataFrame:
+    """Evaluate the parsed columns once per line.
+
+    The parsed values come out of a one-element generator, so filters on them
+    (good or bad line) stay above it instead of being rewritten into copies of
+    the parsing expressions that would split each line many times over.
+    """
+    return d.select("line_id", "file_name", "line_no", "line",
+                    F.inline(F.array(F.struct(*parsed))))
+
+
 def customers_typed(lines: DataFrame) -> DataFrame:
     """Data lines bound to the customer schema, plus field count and provenance."""
-    d = data_lines(lines)
     f = F.col("fields")
-    return d.select(
+    return _parse_once(data_lines(lines), [
         parse_int(field(f, 0)).alias("customer_id"),
         field(f, 1).alias("first_name"),
         field(f, 2).alias("last_name"),
         field(f, 3).alias("country"),
         F.size(f).alias("n_fields"),
-        field(f, 0).alias("id_text"),
-        "line_id", "file_name", "line_no", "line")
+    ])
 
 
 def orders_typed(lines: DataFrame) -> DataFrame:
     """Data lines bound to the order schema, plus field count and provenance."""
-    d = data_lines(lines)
     f = F.col("fields")
-    return d.select(
+    return _parse_once(data_lines(lines), [
         parse_int(field(f, 0)).alias("order_id"),
         parse_int(field(f, 1)).alias("customer_id"),
         parse_date(field(f, 2)).alias("order_date"),
         parse_float(field(f, 3)).alias("amount"),
         F.size(f).alias("n_fields"),
-        "line_id", "file_name", "line_no", "line")
+    ])
 
 
 def csv_scan_customers(lines: DataFrame) -> DataFrame:
