@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levelshift.functions.validity import day_of, finite, valid_point, well_formed_day
+from levelshift.operators.positions import positions
 from levelshift.session import shared_dir
 from levelshift.sources.tables import metric_points
 
@@ -82,11 +83,14 @@ def min_length_filter_report(spark: SparkSession, tables_dir: str, m: int = 10)
     return min_length_filter(metric_points(spark, tables_dir), m)
 
 
-def order_series(points: DataFrame) -> DataFrame:
-    """Position of every valid point within its series, ordered by ts then value."""
-    w = Window.partitionBy("user_id", "ds").orderBy("ts", "value")
-    return usable(points).select(
-        "user_id", "ds", (F.row_number().over(w) - 1).cast("int").alias("pos"), "ts", "value")
+def order_series(points: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Position of every valid point within its series, ordered by ts then value.
+
+    Positions are computed across tasks (see ``operators.positions``), so a hot
+    series is numbered in pieces by several tasks rather than by one.
+    """
+    ranked = positions(usable(points), ["user_id", "ds"], ["ts", "value"], "pos", partitions)
+    return ranked.select("user_id", "ds", "pos", "ts", "value")
 
 
 def order_series_report(spark: SparkSession, tables_dir: str) -> DataFrame:
