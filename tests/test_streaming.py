@@ -78,3 +78,23 @@ def test_change_points_stream_equals_backfill(spark, sf0001, stream_input, scrat
     got = S.stream_change_points(S.point_stream(spark, folder, max_files_per_trigger=1), out, work, ck)
     want = jobs.backfill_change_points(jobs.read_points(spark, os.path.join(sf0001, "metric_points.parquet")))
     assert _set(got) == _set(want)
+
+
+def test_rows_after_their_day_closed_go_to_the_late_output(spark, sf001, tmp_path, scratch):
+    table = pq.read_table(os.path.join(sf001, "metric_points.parquet"))
+    folder = str(tmp_path / "arrivals")
+    os.makedirs(folder)
+    cut = [0, table.num_rows // 3, 2 * table.num_rows // 3, table.num_rows]
+    for i in range(3):   # delivered in file order, the table's own row order
+        pq.write_table(table.slice(cut[i], cut[i + 1] - cut[i]), os.path.join(folder, f"part-{i}.parquet"))
+    late = S.stream_late_rows(S.point_stream(spark, folder, max_files_per_trigger=1),
+                              f"{scratch}/on_time", f"{scratch}/late", f"{scratch}/work", f"{scratch}/ck")
+    on_time = spark.read.parquet(f"{scratch}/on_time")
+    assert late.count() + on_time.count() == table.num_rows
+    rows = late.collect()
+    assert rows, "the rows delivered last include rows of days that closed long before"
+    import datetime
+
+    for r in rows:
+        closes = datetime.datetime.fromisoformat(r.ds) + datetime.timedelta(days=2)
+        assert closes <= r.watermark
