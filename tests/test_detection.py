@@ -114,3 +114,22 @@ def test_matching_is_one_to_one(spark):
         "detected array<int>, planted array<int>")
     got = [r.m for r in df.select(tuning.matched_pairs(F.col("detected"), F.col("planted")).alias("m")).collect()]
     assert got == [2, 0, 1, 0]
+
+
+def test_change_points_on_dirty_tables(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    got = _rows(detection.change_points_report(spark, odd))
+    assert got == _expected_breaks(odd)
+
+
+def test_whole_span_series_join_days(spark, sf0001):
+    out = []
+    for (user,), g in _valid_series(sf0001, key=("user_id",)):
+        if len(g) < 10:
+            continue
+        ts = g.ts.to_numpy()
+        for no, b in enumerate(search(list(g.value.to_numpy(float)))[:-1], 1):
+            out.append((user, pd.Timestamp(ts[b - 1]), b, no))
+    got = sorted((r.user_id, pd.Timestamp(r.change_point_ts), r.cp_index, r.segment_id)
+                 for r in detection.change_points_whole_span_report(spark, sf0001).collect())
+    assert got == sorted(out)
