@@ -140,6 +140,39 @@ def accumulate(values: np.ndarray, ts: np.ndarray | None = None, jump: int = 5,
     return acc.finish()
 
 
+def from_blocks(n: np.ndarray, mean: np.ndarray, m2: np.ndarray, first_ts: np.ndarray,
+                last_ts: np.ndarray, jump: int) -> GridSeries:
+    """A `GridSeries` from consecutive blocks of ``jump`` points (the last may be shorter).
+
+    Each block gives its count, mean, sum of squared deviations from its mean, and
+    the times of its first and last point.  Prefix sums of (x - x0), x0 being the
+    first block's mean, follow exactly from those: sum (x - x0) = n (mean - x0) and
+    sum (x - x0)^2 = m2 + n (mean - x0)^2.
+    """
+    n = np.asarray(n, dtype=np.int64)
+    mean = np.asarray(mean, dtype=np.float64)
+    m2 = np.asarray(m2, dtype=np.float64)
+    if n.size == 0:
+        return accumulate(np.empty(0), np.empty(0, dtype=np.int64), jump)
+    if (n[:-1] != jump).any() or n[-1] < 1 or n[-1] > jump:
+        raise ValueError("blocks must hold jump points each, the last one 1 to jump")
+    x0 = float(mean[0])
+    d = mean - x0
+    c1 = np.cumsum(n * d)
+    c2 = np.cumsum(m2 + n * d * d)
+    total = int(n.sum())
+    ends = np.cumsum(n)
+    inner = ends < total
+    pos = np.concatenate([[0], ends[inner], [total]]).astype(np.int64)
+    s1 = np.concatenate([[0.0], c1[inner], [c1[-1]]])
+    s2 = np.concatenate([[0.0], c2[inner], [c2[-1]]])
+    last = np.asarray(last_ts, dtype=np.int64)
+    first = np.asarray(first_ts, dtype=np.int64)
+    tsb = np.concatenate([[0], last[:-1][inner[:-1]], [last[-1]]]).astype(np.int64)
+    tsa = np.concatenate([first, [0]]).astype(np.int64)
+    return GridSeries(total, x0, pos, s1, s2, tsb, tsa, None)
+
+
 # ---------------------------------------------------------------- segment costs
 
 class _MeanCost:

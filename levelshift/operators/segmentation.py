@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from levelshift.operators.pelt import SeriesAccumulator, needs_values, segment_ends, segments
+from levelshift.operators.pelt import SeriesAccumulator, from_blocks, needs_values, segment_ends, segments
+from levelshift.operators.positions import positions
+
+# Series at least this long are pre-aggregated into grid blocks across tasks before the
+# search; at most MAX_LONG_SERIES such keys are routed that way (a bound on the key list).
+LONG_SERIES_POINTS = 250_000
+MAX_LONG_SERIES = 10_000
 
 SEGMENT_FIELDS = [
     T.StructField("model", T.StringType(), False),
@@ -141,11 +147,116 @@ def _batched(rows_iter, columns, ts_fields=(), every: int = 4096):
         yield frame()
 
 
+def _segment_rows(g, kv, model, pens, min_size, prune):
+    rows = []
+    for pen in pens:
+        ends = segment_ends(g, pen, model=model, min_size=min_size, prune=prune)
+        for no, (s, e, m, t0, t1, mean, sd, cost) in enumerate(segments(g, ends, model), 1):
+            rows.append(kv + [model, pen, g.n, no, s, e, m, t0, t1, mean, sd, cost])
+    return rows
+
+
+def _segment_schema(points: DataFrame, keys: list) -> T.StructType:
+    return T.StructType([T.StructField(points.schema[k].name, points.schema[k].dataType, True)
+                         for k in keys] + SEGMENT_FIELDS)
+
+
+def _segment_direct(points, keys, ts_col, value_col, model, pens, jump, min_size, min_points,
+                    prune, partitions):
+    schema = _segment_schema(points, keys)
+    keep = needs_values(model)
+    columns = schema.fieldNames()
+
+    def on_series(key, acc):
+        if acc.n >= min_points:
+            yield _segment_rows(acc.finish(), _key_values(key), model, pens, min_size, prune)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series = _map_series(batches, keys, ts_col, value_col, jump, keep, on_series)
+        yield from _batched(series, columns, ("start_ts", "end_ts"))
+
+    return ordered_partitions(points, keys, ts_col, value_col, partitions).mapInPandas(run, schema)
+
+
+def grid_blocks(points: DataFrame, keys: Sequence[str], ts_col: str, value_col: str, jump: int,
+                partitions: int | None = None) -> DataFrame:
+    """Per series and block of ``jump`` consecutive points: count, mean, M2, first and last time.
+
+    Points are ranked across tasks and the blocks aggregated with map-side
+    combining, so no task ever sorts or holds a whole long series.
+    """
+    keys = list(keys)
+    ranked = positions(points.select(*keys, ts_col, value_col), keys, [ts_col, value_col], "_pos",
+                       partitions)
+    cnt = F.count(F.lit(1))
+    return ranked.groupBy(*keys, F.floor(F.col("_pos") / jump).cast("long").alias("_block")).agg(
+        cnt.alias("_n"), F.avg(value_col).alias("_mean"),
+        (F.var_pop(value_col) * cnt).alias("_m2"),
+        F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"))
+
+
+def _segment_blocked(points, keys, ts_col, value_col, model, pens, jump, min_size, min_points,
+                     prune, partitions):
+    schema = _segment_schema(points, keys)
+    columns = schema.fieldNames()
+    n = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (grid_blocks(points, keys, ts_col, value_col, jump, partitions)
+              .repartition(n, *keys).sortWithinPartitions(*keys, "_block"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def series():
+            cur, parts = None, []
+
+            def finish():
+                cat = {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+                g = from_blocks(cat["_n"], cat["_mean"], cat["_m2"], cat["_first"], cat["_last"], jump)
+                if g.n >= min_points:
+                    yield _segment_rows(g, _key_values(cur), model, pens, min_size, prune)
+
+            for b in batches:
+                if b.shape[0] == 0:
+                    continue
+                change = np.zeros(b.shape[0], dtype=bool)
+                change[0] = True
+                kcols = [b[k].to_numpy() for k in keys]
+                for c in kcols:
+                    change[1:] |= c[1:] != c[:-1]
+                starts = np.flatnonzero(change).tolist() + [b.shape[0]]
+                cols = {"_n": b["_n"].to_numpy(np.int64), "_mean": b["_mean"].to_numpy(np.float64),
+                        "_m2": b["_m2"].to_numpy(np.float64), "_first": _ts_ticks(b["_first"]),
+                        "_last": _ts_ticks(b["_last"])}
+                for a, e in zip(starts[:-1], starts[1:]):
+                    key = tuple(c[a] for c in kcols)
+                    if cur is not None and key != cur:
+                        yield from finish()
+                        parts = []
+                    cur = key
+                    parts.append({c: v[a:e] for c, v in cols.items()})
+            if parts:
+                yield from finish()
+
+        yield from _batched(series(), columns, ("start_ts", "end_ts"))
+
+    return blocks.mapInPandas(run, schema)
+
+
+def long_series_keys(points: DataFrame, keys: Sequence[str], min_points: int,
+                     limit: int = MAX_LONG_SERIES) -> list | None:
+    """Keys of series with at least ``min_points`` rows, or None when more than ``limit`` exist.
+
+    Only the key columns are scanned and counts combine map-side; the list that
+    reaches the driver is checked against ``limit`` before it is used.
+    """
+    lengths = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_len"))
+    found = lengths.where(F.col("_len") >= min_points).select(*keys).limit(limit + 1).collect()
+    return None if len(found) > limit else [tuple(r) for r in found]
+
+
 def segment_series(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *,
                    ts_col: str = "ts", value_col: str = "value", model: str = "l2",
                    penalties: Sequence[float] = (10.0,), jump: int = 5, min_size: int = 2,
-                   min_points: int = 10, prune: bool = True,
-                   partitions: int | None = None) -> DataFrame:
+                   min_points: int = 10, prune: bool = True, partitions: int | None = None,
+                   long_series_from: int | None = LONG_SERIES_POINTS) -> DataFrame:
     """One row per segment of every series with at least ``min_points`` points.
 
     ``points`` must hold only usable rows (see ``functions.validity.valid_point``).
@@ -153,32 +264,23 @@ def segment_series(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *
     a series without a break yields one segment.  Columns: the key columns, then
     model, penalty, n_points, segment_no, start_pos, end_pos (exclusive), n,
     start_ts, end_ts, mean, sd (population) and cost.
+
+    With a mean-based cost and ``jump`` > 1, series of at least
+    ``long_series_from`` points are first reduced to grid blocks across tasks
+    (see ``grid_blocks``) so that a hot series is sorted and pre-aggregated by many
+    tasks; the search itself stays one sequential pass per series.
     """
     keys = list(keys)
-    key_fields = [points.schema[k] for k in keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields]
-                          + SEGMENT_FIELDS)
-    pens = [float(p) for p in penalties]
-    keep = needs_values(model)
-    columns = schema.fieldNames()
-
-    def on_series(key, acc):
-        if acc.n < min_points:
-            return
-        g = acc.finish()
-        kv = _key_values(key)
-        rows = []
-        for pen in pens:
-            ends = segment_ends(g, pen, model=model, min_size=min_size, prune=prune)
-            for no, (s, e, m, t0, t1, mean, sd, cost) in enumerate(segments(g, ends, model), 1):
-                rows.append(kv + [model, pen, g.n, no, s, e, m, t0, t1, mean, sd, cost])
-        yield rows
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        series = _map_series(batches, keys, ts_col, value_col, jump, keep, on_series)
-        yield from _batched(series, columns, ("start_ts", "end_ts"))
-
-    return ordered_partitions(points, keys, ts_col, value_col, partitions).mapInPandas(run, schema)
+    args = (keys, ts_col, value_col, model, [float(p) for p in penalties], jump, min_size,
+            min_points, prune, partitions)
+    if long_series_from is None or model not in ("l2", "normal") or jump < 2:
+        return _segment_direct(points, *args)
+    long_keys = long_series_keys(points, keys, long_series_from)
+    if not long_keys:
+        return _segment_direct(points, *args)
+    is_long = F.struct(*keys).isin([F.struct(*[F.lit(v) for v in k]) for k in long_keys])
+    return (_segment_direct(points.where(~is_long), *args)
+            .unionByName(_segment_blocked(points.where(is_long), *args)))
 
 
 def breaks_from_segments(segs: DataFrame, keys: Sequence[str] = ("user_id", "ds")) -> DataFrame:

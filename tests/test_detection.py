@@ -133,3 +133,19 @@ def test_whole_span_series_join_days(spark, sf0001):
     got = sorted((r.user_id, pd.Timestamp(r.change_point_ts), r.cp_index, r.segment_id)
                  for r in detection.change_points_whole_span_report(spark, sf0001).collect())
     assert got == sorted(out)
+
+
+def test_long_series_through_grid_blocks_give_the_same_segments(spark, sf001):
+    from levelshift.operators.segmentation import long_series_keys, segment_series
+
+    pts = detection.usable_points(metric_points(spark, sf001))
+    assert len(long_series_keys(pts, ["user_id", "ds"], 2000)) > 0
+    direct = segment_series(pts, long_series_from=None).toPandas()
+    blocked = segment_series(pts, long_series_from=2000, partitions=13).toPandas()
+    key = ["user_id", "ds", "segment_no"]
+    a = direct.sort_values(key).reset_index(drop=True)
+    b = blocked.sort_values(key).reset_index(drop=True)
+    exact = ["user_id", "ds", "n_points", "segment_no", "start_pos", "end_pos", "n", "start_ts", "end_ts"]
+    pd.testing.assert_frame_equal(a[exact], b[exact])
+    for c in ("mean", "sd", "cost"):
+        assert np.allclose(a[c], b[c], rtol=1e-7, atol=1e-6)
