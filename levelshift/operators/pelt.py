@@ -265,8 +265,9 @@ def rbf_gamma(x: np.ndarray) -> float:
 class _RbfCost:
     """Gaussian-kernel cost m - sum_ij K_ij / m, with K_ij = exp(-clip(gamma d^2, 0.01, 100)).
 
-    Kernel sums of every live candidate segment are kept and extended block by
-    block as t advances, so each step costs O(span of live candidates * jump).
+    Kernel sums of the live candidate segments are kept in arrays aligned with
+    the candidates and extended block by block as t advances, so each step
+    costs O(span of live candidates * jump) in vector operations.
     """
 
     def __init__(self, g: GridSeries):
@@ -275,49 +276,60 @@ class _RbfCost:
         self.g = g
         self.x = g.values
         self.gamma = rbf_gamma(self.x)
-        self._t = 0            # kernel sums below cover points [.., _t)
-        self._sums: dict[int, float] = {}
+        self._t = 0                                  # sums below cover points [s, _t)
+        self._starts = np.empty(0, dtype=np.int64)
+        self._sums = np.empty(0, dtype=np.float64)
 
     def _k(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         d = (a[:, None] - b[None, :]) ** 2 * self.gamma
         return np.exp(-np.clip(d, 1e-2, 1e2))
 
     def __call__(self, s_idx: np.ndarray, k: int) -> np.ndarray:
-        g, x = self.g, self.x
-        t = int(g.pos[k])
-        starts = [int(s) for s in g.pos[s_idx]]
-        live = sorted(set(starts) | set(self._sums))
-        self._sums = {s: v for s, v in self._sums.items() if s in set(starts)}
-        for s in starts:
-            if s not in self._sums:
-                # a start not seen before: its sum over [s, _t)
-                blk = x[s:self._t]
-                if blk.size:
-                    kk = self._k(blk, blk)
-                    np.fill_diagonal(kk, 1.0)
-                    self._sums[s] = float(kk.sum())
-                else:
-                    self._sums[s] = 0.0
-        if t > self._t and live:
-            lo = min(starts)
+        x = self.x
+        t = int(self.g.pos[k])
+        starts = np.asarray(self.g.pos[s_idx], dtype=np.int64)
+        at = np.searchsorted(self._starts, starts)
+        found = at < self._starts.shape[0]
+        found[found] = self._starts[at[found]] == starts[found]
+        sums = np.zeros(starts.shape[0])
+        sums[found] = self._sums[at[found]]
+        for i in np.flatnonzero(~found):
+            s = int(starts[i])
+            if s < self._t:
+                sums[i] = rbf_segment_cost_sum(x[s:self._t], self.gamma)
+        if t > self._t and starts.size:
+            lo = int(starts.min())
             new = x[self._t:t]
-            old = x[lo:self._t]
             kn = self._k(new, new)
             np.fill_diagonal(kn, 1.0)
             within = float(kn.sum())
+            old = x[lo:self._t]
             if old.size:
-                cross = self._k(new, old).sum(axis=0)          # per old point
-                suffix = np.cumsum(cross[::-1])[::-1]           # sum over [i, _t)
-                for s in starts:
-                    extra = suffix[s - lo] if s < self._t else 0.0
-                    self._sums[s] += 2.0 * extra + within
+                cross = self._k(new, old).sum(axis=0)
+                suffix = np.append(np.cumsum(cross[::-1])[::-1], 0.0)   # sum over [i, _t)
+                extra = suffix[np.minimum(starts, self._t) - lo]
             else:
-                for s in starts:
-                    self._sums[s] += within
+                extra = np.zeros(starts.shape[0])
+            sums = sums + 2.0 * extra + within
             self._t = t
-        m = np.array([t - s for s in starts], dtype=np.float64)
-        tot = np.array([self._sums[s] for s in starts])
-        return m - tot / m
+        self._starts, self._sums = starts, sums
+        m = (t - starts).astype(np.float64)
+        return m - sums / m
+
+
+def rbf_segment_cost_sum(x: np.ndarray, gamma: float, block: int = 2048) -> float:
+    """sum_ij K_ij over one segment (diagonal included), in blocks to bound memory."""
+    m = x.shape[0]
+    tot = 0.0
+    for i in range(0, m, block):
+        a = x[i:i + block]
+        for j in range(0, m, block):
+            b = x[j:j + block]
+            kk = np.exp(-np.clip((a[:, None] - b[None, :]) ** 2 * gamma, 1e-2, 1e2))
+            if i == j:
+                np.fill_diagonal(kk, 1.0)
+            tot += float(kk.sum())
+    return tot
 
 
 def make_cost(g: GridSeries, model: str):
@@ -486,18 +498,9 @@ def segment_ends(g: GridSeries, penalty: float, model: str = "l2", min_size: int
 
 
 def rbf_segment_cost(x: np.ndarray, gamma: float, block: int = 2048) -> float:
-    """m - sum_ij K_ij / m over one segment, summed in blocks to bound memory."""
+    """m - sum_ij K_ij / m over one segment."""
     m = x.shape[0]
-    tot = 0.0
-    for i in range(0, m, block):
-        a = x[i:i + block]
-        for j in range(0, m, block):
-            b = x[j:j + block]
-            kk = np.exp(-np.clip((a[:, None] - b[None, :]) ** 2 * gamma, 1e-2, 1e2))
-            if i == j:
-                np.fill_diagonal(kk, 1.0)
-            tot += float(kk.sum())
-    return m - tot / m
+    return m - rbf_segment_cost_sum(x, gamma, block) / m
 
 
 def segments(g: GridSeries, ends: list[int], model: str = "l2"):

@@ -102,3 +102,20 @@ def test_vector_mode_matches_scalar_mode(values, jump, penalty, vector_from):
         for model in ("l2", "normal"):
             got = _mean_cost_search(g, penalty, model, 2, prune, vector_from=vector_from)
             assert got == search(values, penalty, jump=jump, prune=prune, model=model)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.floats(-20, 20), min_size=12, max_size=60))
+def test_rbf_incremental_sums_equal_direct_sums(values):
+    from levelshift.operators.pelt import make_cost, rbf_segment_cost
+
+    x = np.array(values, dtype=float)
+    g = accumulate(x, keep_values=True)
+    cost = make_cost(g, "rbf")
+    live = np.array([0])
+    for k in range(1, g.pos.shape[0]):
+        tried = live[(g.pos[k] - g.pos[live]) >= 2]
+        got = cost(tried, k)
+        want = [rbf_segment_cost(x[g.pos[s]:g.pos[k]], cost.gamma) for s in tried]
+        assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
+        live = np.append(live[::2], k)      # drop some starts, as pruning would
