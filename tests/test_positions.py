@@ -1,6 +1,5 @@
 """Positions within series computed across tasks equal a per-series window ranking."""
 
-import os
 
 import pytest
 from pyspark.sql import Window

@@ -4,7 +4,6 @@ import datetime
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from levelshift import schemas

@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from levelshift.plans import tuning
 from levelshift.sources.tables import metric_points, planted_breaks
