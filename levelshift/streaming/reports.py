@@ -15,9 +15,14 @@ from levelshift.session import shared_dir, table_path
 from levelshift.streaming import jobs
 
 
+# Bumped whenever the layout of a job's state or output changes, so a new version never
+# resumes from a checkpoint written by an incompatible one.
+STATE_VERSION = 2
+
+
 def _base(spark: SparkSession, name: str, source: str) -> str:
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{name}-{tag}"
+    return f"{shared_dir(spark)}/streams/v{STATE_VERSION}/{name}-{tag}"
 
 
 def _source(spark: SparkSession, tables_dir: str):
