@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from levelshift import schemas
 from levelshift.functions.validity import require_day, well_formed_day
 from levelshift.plans.detection import OUTPUT, change_points
-from levelshift.session import session_conf, shared_dir, table_path, work_path
+from levelshift.session import output_path, session_conf, table_path, work_path
 from levelshift.sources import fs
 from levelshift.sources.sinks import write_parquet_micros, write_parquet_overwrite
 from levelshift.sources.tables import breaks_archive, read_parquet
@@ -52,7 +52,7 @@ def daily_change_point_job(spark: SparkSession, points_path: str, ds: str, out_d
 def daily_change_point_job_report(spark: SparkSession, tables_dir: str, ds: str = "2025-03-05",
                                   out_dir: str | None = None) -> DataFrame:
     return daily_change_point_job(spark, table_path(tables_dir, "metric_points"), ds,
-                                  out_dir or f"{shared_dir(spark)}/daily_change_points")
+                                  out_dir or output_path(spark, "daily_change_points", tables_dir))
 
 
 def backfill_change_points(points: DataFrame, penalty: float = 10.0) -> DataFrame:
@@ -80,7 +80,7 @@ def change_point_backfill(spark: SparkSession, points_path: str, out_dir: str,
 def change_point_backfill_report(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     return change_point_backfill(spark, table_path(tables_dir, "metric_points"),
-                                 out_dir or f"{shared_dir(spark)}/change_point_backfill")
+                                 out_dir or output_path(spark, "change_point_backfill", tables_dir))
 
 
 def day_folder(table_dir: str, ds: str) -> str:
@@ -151,7 +151,7 @@ def change_point_resume_report(spark: SparkSession, tables_dir: str, days: list[
     path = table_path(tables_dir, "metric_points")
     if days is None:
         days = [r.ds for r in distinct_days(read_points(spark, path)).collect()]
-    return change_point_resume(spark, path, out_dir or f"{shared_dir(spark)}/change_point_resume", days)
+    return change_point_resume(spark, path, out_dir or output_path(spark, "change_point_resume", tables_dir), days)
 
 
 def archive_dedupe(archive: DataFrame) -> DataFrame:
@@ -213,6 +213,6 @@ def generate_then_detect(spark: SparkSession, settings: DataFrame, events_dir: s
 def generate_then_detect_report(spark: SparkSession, tables_dir: str, setting_id: int | None = None) -> DataFrame:
     from levelshift.sources.tables import gen_settings
 
-    base = shared_dir(spark)
-    return generate_then_detect(spark, gen_settings(spark, tables_dir), f"{base}/generated_day",
-                                f"{base}/generated_day_change_points", setting_id)
+    base = output_path(spark, f"generate_then_detect/{setting_id}", tables_dir)
+    return generate_then_detect(spark, gen_settings(spark, tables_dir), f"{base}/events",
+                                f"{base}/change_points", setting_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from levelshift import schemas
 from levelshift.operators.segmentation import breaks_from_segments, segment_series
-from levelshift.session import shared_dir
+from levelshift.session import output_path
 from levelshift.sources.csv_lines import csv_scan_customers, csv_scan_orders, customers_typed, orders_typed
 from levelshift.sources.tables import csv_lines
 
@@ -74,14 +74,14 @@ def customer_csv_quarantine_report(spark: SparkSession, tables_dir: str) -> Data
 def csv_customers_to_parquet_report(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None,
                                     quarantine_dir: str | None = None) -> DataFrame:
-    base = shared_dir(spark)
+    base = output_path(spark, "customer_ingest", tables_dir)
     return ingest_customers(csv_lines(spark, tables_dir, CUSTOMER_LINES),
                             out_dir or f"{base}/customers", quarantine_dir or f"{base}/customers_quarantine")
 
 
 def customers_latest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current customers, written as a Parquet table and read back."""
-    out_dir = out_dir or f"{shared_dir(spark)}/customers_latest"
+    out_dir = out_dir or output_path(spark, "customers_latest", tables_dir)
     latest = customers_latest(csv_lines(spark, tables_dir, CUSTOMER_LINES))
     latest.write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(schemas.CUSTOMER_SCHEMA).parquet(out_dir)
@@ -127,13 +127,13 @@ def csv_scan_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_orders_to_parquet_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                  quarantine_dir: str | None = None) -> DataFrame:
-    base = shared_dir(spark)
+    base = output_path(spark, "order_ingest", tables_dir)
     return ingest_orders(csv_lines(spark, tables_dir, ORDER_LINES),
                          out_dir or f"{base}/orders", quarantine_dir or f"{base}/orders_quarantine")
 
 
 def orders_latest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or f"{shared_dir(spark)}/orders_latest"
+    out_dir = out_dir or output_path(spark, "orders_latest", tables_dir)
     orders_latest(csv_lines(spark, tables_dir, ORDER_LINES)).write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(schemas.ORDER_SCHEMA).parquet(out_dir)
 

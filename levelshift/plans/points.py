@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from levelshift.functions.validity import day_of, finite, valid_point, well_formed_day
 from levelshift.operators.positions import positions
-from levelshift.session import shared_dir
+from levelshift.session import output_path
 from levelshift.sources.tables import metric_points
 
 EVENT_COLUMNS = ["user_id", "ts", "value", "ds"]
@@ -142,7 +142,7 @@ def write_quarantine(points: DataFrame, out_dir: str) -> DataFrame:
 
 def quarantine_bad_points_report(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or f"{shared_dir(spark)}/quarantine_bad_points"
+    out_dir = out_dir or output_path(spark, "quarantine_bad_points", tables_dir)
     return write_quarantine(metric_points(spark, tables_dir), out_dir)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from levelshift.functions.random import normal, uniform
 from levelshift.functions.validity import well_formed_day
-from levelshift.session import shared_dir
+from levelshift.session import output_path
 from levelshift.sources.tables import gen_settings
 
 SETTING_COLUMNS = ["setting_id", "ds", "users", "min_points", "max_points", "skew_user_prob",
@@ -195,7 +195,7 @@ def generate_events_from_settings(settings: DataFrame, out_dir: str) -> DataFram
 
 def generate_events_from_settings_report(spark: SparkSession, tables_dir: str,
                                          out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or f"{shared_dir(spark)}/generated_events"
+    out_dir = out_dir or output_path(spark, "generated_events", tables_dir)
     return generate_events_from_settings(gen_settings(spark, tables_dir), out_dir)
 
 

@@ -52,5 +52,17 @@ def session_conf(spark: SparkSession, **settings):
                 spark.conf.set(key, value)
 
 
+def output_path(spark: SparkSession, name: str, source: str) -> str:
+    """The default output folder of a job over ``source``, below the shared folder.
+
+    Keyed by the input, so jobs that resume or overwrite by partition never mix
+    results of different inputs.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{name}/{tag}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
