@@ -24,6 +24,8 @@ import numpy as np
 
 REL_TOL = 1e-9
 EXACT_PAIRS_UP_TO = 2048
+L1_VECTOR_FROM = 16          # candidate starts from which l1 costs are computed together
+L1_MAX_CELLS = 4_000_000     # ... as long as the candidates-by-span matrix stays this small
 
 MODELS = ("l2", "l1", "normal", "rbf")
 
@@ -205,13 +207,35 @@ class _L1Cost:
 
     def __call__(self, s_idx: np.ndarray, k: int) -> np.ndarray:
         g, x = self.g, self.x
-        t = g.pos[k]
-        out = np.empty(s_idx.shape[0], dtype=np.float64)
-        for i, s in enumerate(g.pos[s_idx]):
+        t = int(g.pos[k])
+        starts = np.asarray(g.pos[s_idx], dtype=np.int64)
+        lo = int(starts.min()) if starts.size else t
+        if starts.shape[0] >= L1_VECTOR_FROM and starts.shape[0] * (t - lo) <= L1_MAX_CELLS:
+            return self._suffix_costs(x[lo:t], starts - lo)
+        out = np.empty(starts.shape[0], dtype=np.float64)
+        for i, s in enumerate(starts):
             seg = x[s:t]
             out[i] = np.abs(seg - np.median(seg)).sum()
         return out
 
+    @staticmethod
+    def _suffix_costs(w: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Costs of all suffixes w[o:] at once, from one sort of w.
+
+        Row i of the mask marks the sorted values that belong to suffix i; running
+        counts along a row locate its middle ranks, giving the same median as
+        np.median, and the masked absolute deviations sum to the cost.
+        """
+        order = np.argsort(w, kind="stable")
+        v = w[order]
+        member = order[None, :] >= offsets[:, None]
+        counts = np.cumsum(member, axis=1)
+        m = w.shape[0] - offsets
+        lo_rank = np.argmax(counts > ((m - 1) // 2)[:, None], axis=1)
+        hi_rank = np.argmax(counts > (m // 2)[:, None], axis=1)
+        med = (v[lo_rank] + v[hi_rank]) / 2
+        return np.where(member, np.abs(v[None, :] - med[:, None]), 0.0).sum(axis=1)
+
 
 def kth_pairwise_sqdist(x: np.ndarray, k: int) -> float:
     """The k-th smallest (0-based) squared difference over pairs i < j of a 1-D sample.

@@ -119,3 +119,18 @@ def test_rbf_incremental_sums_equal_direct_sums(values):
         want = [rbf_segment_cost(x[g.pos[s]:g.pos[k]], cost.gamma) for s in tried]
         assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
         live = np.append(live[::2], k)      # drop some starts, as pruning would
+
+
+@settings(max_examples=80, deadline=None)
+@given(series, st.sampled_from([1, 5]), st.sampled_from([1.0, 10.0, 100.0]))
+def test_l1_all_suffixes_at_once_match_plain_search(values, jump, penalty):
+    import levelshift.operators.pelt as pelt
+
+    old = pelt.L1_VECTOR_FROM
+    pelt.L1_VECTOR_FROM = 1
+    try:
+        got = segment_ends(accumulate(np.array(values, dtype=float), jump=jump, keep_values=True),
+                           penalty, model="l1")
+    finally:
+        pelt.L1_VECTOR_FROM = old
+    assert got == search(values, penalty, jump=jump, model="l1")
