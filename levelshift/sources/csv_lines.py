@@ -70,5 +70,16 @@ def csv_scan_orders(lines: DataFrame) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Real CSV files on disk: header line skipped, fields bound by position to a fixed schema."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """CSV files on storage: each file's header line skipped, fields bound by position to a
+    fixed schema (never inferred), doubled quotes inside quoted fields unescaped, and a
+    field that does not parse read as NULL."""
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+            .option("escape", '"').option("enforceSchema", True).csv(path))
+
+
+def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_files(spark, path, schemas.CUSTOMER_SCHEMA)
+
+
+def read_order_files(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_files(spark, path, schemas.ORDER_SCHEMA)

@@ -165,3 +165,25 @@ def test_made_up_lines(spark):
     ]
     reasons = {r.line_no: r.reason for r in O.order_csv_quarantine(lines).collect()}
     assert reasons == {4: "customer_id", 5: "amount", 6: "field_count", 7: "field_count", 9: "order_id"}
+
+
+def _write_files(tables, name, folder):
+    pdf = pd.read_parquet(os.path.join(tables, f"{name}.parquet")).sort_values(["file_name", "line_no"])
+    os.makedirs(folder, exist_ok=True)
+    for f, g in pdf.groupby("file_name"):
+        with open(os.path.join(folder, f), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(g.line.tolist()) + "\n")
+
+
+@pytest.mark.parametrize("name", ["customer_csv_lines", "order_csv_lines"])
+def test_files_read_like_their_lines(spark, sf001, tmp_path, name):
+    from levelshift.sources.csv_lines import read_customer_files, read_order_files
+
+    folder = str(tmp_path / name)
+    _write_files(sf001, name, folder)
+    if name == "customer_csv_lines":
+        files, lines = read_customer_files(spark, folder), csv_scan_customers(csv_lines(spark, sf001, name))
+    else:
+        files, lines = read_order_files(spark, folder), csv_scan_orders(csv_lines(spark, sf001, name))
+    assert files.count() == lines.count()
+    assert files.exceptAll(lines).count() == 0 and lines.exceptAll(files).count() == 0
