@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from levelshift.operators.batches import key_runs
+
 PID = "_partition"
 LOCAL = "_local"
 
@@ -30,13 +32,9 @@ def _local_index(keys: Sequence[str]):
             n = b.shape[0]
             if n == 0:
                 continue
-            change = np.zeros(n, dtype=bool)
-            change[0] = True
-            cols = [b[k].to_numpy() for k in keys]
-            for c in cols:
-                change[1:] |= c[1:] != c[:-1]
-            starts = np.flatnonzero(change)
-            run_id = np.cumsum(change) - 1
+            bounds, cols = key_runs(b, keys)
+            starts = np.asarray(bounds[:-1])
+            run_id = np.repeat(np.arange(starts.shape[0]), np.diff(bounds))
             local = np.arange(n, dtype=np.int64) - starts[run_id]
             first_key = tuple(c[0] for c in cols)
             if last_key is not None and first_key == last_key:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from levelshift.operators.batches import groups, runs
 from levelshift.operators.pelt import SeriesAccumulator, from_blocks, needs_values, segment_ends, segments
 from levelshift.operators.positions import positions
 
@@ -77,28 +78,10 @@ def _key_values(key) -> list:
 
 
 def _series_chunks(batches, keys, ts_col, value_col):
-    """Split a partition's ordered batches into per-series runs.
-
-    Yields (key, values, ticks) with the key as a tuple; consecutive runs with an
-    equal key are pieces of the same series cut by a batch boundary.
-    """
-    for b in batches:
-        n = b.shape[0]
-        if n == 0:
-            continue
-        kb = b[keys]
-        change = np.zeros(n, dtype=bool)
-        change[0] = True
-        if n > 1:
-            for k in keys:
-                col = kb[k].to_numpy()
-                change[1:] |= col[1:] != col[:-1]
-        starts = np.flatnonzero(change).tolist() + [n]
-        vals = b[value_col].to_numpy(np.float64)
-        ticks = _ts_ticks(b[ts_col])
-        kcols = [kb[k].to_numpy() for k in keys]
-        for a, e in zip(starts[:-1], starts[1:]):
-            yield tuple(c[a] for c in kcols), vals[a:e], ticks[a:e]
+    """Per-series runs (key, values, ticks) of a partition sorted by (key, ts, value)."""
+    cols = {"v": lambda b: b[value_col].to_numpy(np.float64), "t": lambda b: _ts_ticks(b[ts_col])}
+    for key, arrays in runs(batches, keys, cols):
+        yield key, arrays["v"], arrays["t"]
 
 
 def _map_series(batches, keys, ts_col, value_col, jump, keep_values, on_series):
@@ -203,37 +186,18 @@ def _segment_blocked(points, keys, ts_col, value_col, model, pens, jump, min_siz
     blocks = (grid_blocks(points, keys, ts_col, value_col, jump, partitions)
               .repartition(n, *keys).sortWithinPartitions(*keys, "_block"))
 
+    cols = {"_n": lambda b: b["_n"].to_numpy(np.int64),
+            "_mean": lambda b: b["_mean"].to_numpy(np.float64),
+            "_m2": lambda b: b["_m2"].to_numpy(np.float64),
+            "_first": lambda b: _ts_ticks(b["_first"]),
+            "_last": lambda b: _ts_ticks(b["_last"])}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def series():
-            cur, parts = None, []
-
-            def finish():
-                cat = {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
-                g = from_blocks(cat["_n"], cat["_mean"], cat["_m2"], cat["_first"], cat["_last"], jump)
+            for key, a in groups(batches, keys, cols):
+                g = from_blocks(a["_n"], a["_mean"], a["_m2"], a["_first"], a["_last"], jump)
                 if g.n >= min_points:
-                    yield _segment_rows(g, _key_values(cur), model, pens, min_size, prune)
-
-            for b in batches:
-                if b.shape[0] == 0:
-                    continue
-                change = np.zeros(b.shape[0], dtype=bool)
-                change[0] = True
-                kcols = [b[k].to_numpy() for k in keys]
-                for c in kcols:
-                    change[1:] |= c[1:] != c[:-1]
-                starts = np.flatnonzero(change).tolist() + [b.shape[0]]
-                cols = {"_n": b["_n"].to_numpy(np.int64), "_mean": b["_mean"].to_numpy(np.float64),
-                        "_m2": b["_m2"].to_numpy(np.float64), "_first": _ts_ticks(b["_first"]),
-                        "_last": _ts_ticks(b["_last"])}
-                for a, e in zip(starts[:-1], starts[1:]):
-                    key = tuple(c[a] for c in kcols)
-                    if cur is not None and key != cur:
-                        yield from finish()
-                        parts = []
-                    cur = key
-                    parts.append({c: v[a:e] for c, v in cols.items()})
-            if parts:
-                yield from finish()
+                    yield _segment_rows(g, _key_values(key), model, pens, min_size, prune)
 
         yield from _batched(series(), columns, ("start_ts", "end_ts"))
 
