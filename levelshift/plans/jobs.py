@@ -116,23 +116,34 @@ def done_days(spark: SparkSession, out_dir: str, days: Iterable[str]) -> list[st
 
 
 def change_point_resume(spark: SparkSession, points_path: str, out_dir: str, days: Iterable[str],
-                        penalty: float = 10.0) -> DataFrame:
+                        penalty: float = 10.0, concurrent_days: int = 1) -> DataFrame:
     """A multi-day backfill that can be stopped at any moment and started again.
 
     Each day is written to its own partition folder (overwriting any partial
     output of an earlier, interrupted attempt) and only then marked done; a
     restart skips marked days.  The result lists only marked days, so a partly
-    written day is never visible.
+    written day is never visible.  ``concurrent_days`` > 1 submits that many
+    day jobs at once from driver threads; each is still marked on its own.
     """
     days = sorted(set(require_day(d) for d in days))
     points = read_points(spark, points_path)
     finished = set(done_days(spark, out_dir, days))
-    for ds in days:
-        if ds in finished:
-            continue
+
+    def run_day(ds: str) -> None:
         write_day(day_change_points(points, ds, penalty), out_dir, ds)
         spark.createDataFrame([(ds,)], "ds string").write.mode("overwrite").parquet(
             f"{out_dir}/{DONE_MARKERS}/{ds}")
+
+    pending = [d for d in days if d not in finished]
+    if concurrent_days > 1 and len(pending) > 1:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=concurrent_days) as pool:
+            for f in [pool.submit(run_day, d) for d in pending]:
+                f.result()
+    else:
+        for ds in pending:
+            run_day(ds)
     complete = done_days(spark, out_dir, days)
     if not complete:
         return spark.createDataFrame([], schemas.CHANGE_POINT_SCHEMA)
@@ -151,7 +162,8 @@ def change_point_resume_report(spark: SparkSession, tables_dir: str, days: list[
     path = table_path(tables_dir, "metric_points")
     if days is None:
         days = [r.ds for r in distinct_days(read_points(spark, path)).collect()]
-    return change_point_resume(spark, path, out_dir or output_path(spark, "change_point_resume", tables_dir), days)
+    return change_point_resume(spark, path, out_dir or output_path(spark, "change_point_resume", tables_dir), days,
+                               concurrent_days=4)
 
 
 def archive_dedupe(archive: DataFrame) -> DataFrame:

@@ -94,3 +94,11 @@ def test_compact_archive_in_place(spark, sf001, scratch):
     src.write.parquet(path)
     got = jobs.compact_archive(spark, path)
     assert _set(got) == _set(src.distinct())
+
+
+def test_concurrent_days_give_the_same_rows(spark, sf001, scratch):
+    pts = os.path.join(sf001, "metric_points.parquet")
+    days = ["2025-03-01", "2025-03-02", "2025-03-05", "2025-03-07"]
+    got = jobs.change_point_resume(spark, pts, f"{scratch}/parallel", days, concurrent_days=3)
+    want = detection.change_points(jobs.read_points(spark, pts)).where(F.col("ds").isin(days))
+    assert _set(got) == _set(want)
