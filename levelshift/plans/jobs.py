@@ -199,9 +199,22 @@ def archive_diff(fresh: DataFrame, archive: DataFrame) -> DataFrame:
             .select(*key, F.when(F.col("in_archive").isNull(), "added").otherwise("removed").alias("side")))
 
 
+MAX_FILTER_DAYS = 100_000
+
+
 def archive_diff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fresh = backfill_change_points(read_points(spark, table_path(tables_dir, "metric_points")))
-    return archive_diff(fresh, breaks_archive(spark, table_path(tables_dir, "breaks_archive")))
+    """The diff, detecting only the days the archive holds.
+
+    The archive's days (one per calendar day, checked against a bound before they
+    reach the driver) become an IN filter that reaches the points scan, so days
+    the archive does not cover are never segmented.
+    """
+    archive = breaks_archive(spark, table_path(tables_dir, "breaks_archive"))
+    points = read_points(spark, table_path(tables_dir, "metric_points"))
+    days = [r.ds for r in archive.select("ds").distinct().limit(MAX_FILTER_DAYS + 1).collect()]
+    if len(days) <= MAX_FILTER_DAYS:
+        points = points.where(F.col("ds").isin(days))
+    return archive_diff(backfill_change_points(points), archive)
 
 
 def generate_then_detect(spark: SparkSession, settings: DataFrame, events_dir: str, out_dir: str,

@@ -102,3 +102,20 @@ def test_concurrent_days_give_the_same_rows(spark, sf001, scratch):
     got = jobs.change_point_resume(spark, pts, f"{scratch}/parallel", days, concurrent_days=3)
     want = detection.change_points(jobs.read_points(spark, pts)).where(F.col("ds").isin(days))
     assert _set(got) == _set(want)
+
+
+def test_archive_diff_only_on_shared_days(spark, sf001):
+    from levelshift.sources.tables import breaks_archive
+
+    got = jobs.archive_diff_report(spark, sf001)
+    pts = jobs.read_points(spark, os.path.join(sf001, "metric_points.parquet"))
+    arch = breaks_archive(spark, os.path.join(sf001, "breaks_archive.parquet"))
+    fresh = jobs.backfill_change_points(pts).select("ds", "user_id", "cp_index").distinct()
+    old = arch.select("ds", "user_id", "cp_index").distinct()
+    days = fresh.select("ds").distinct().intersect(old.select("ds").distinct())
+    f = fresh.join(days, "ds", "left_semi")
+    o = old.join(days, "ds", "left_semi")
+    want = (f.exceptAll(o).withColumn("side", F.lit("added"))
+            .unionByName(o.exceptAll(f).withColumn("side", F.lit("removed"))))
+    assert _set(got.select("ds", "user_id", "cp_index", "side")) == _set(want.select("ds", "user_id", "cp_index", "side"))
+    assert got.count() > 0
