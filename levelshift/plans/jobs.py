@@ -60,6 +60,14 @@ def backfill_change_points(points: DataFrame, penalty: float = 10.0) -> DataFram
     return change_points(points.where(well_formed_day("ds")), penalty=penalty)
 
 
+def by_day(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows laid out for a write partitioned by ds: range partitioning on (ds, user_id)
+    keeps each task to one or a few days, and splits a day too big for one writer over
+    several tasks instead of sending it to one."""
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, "ds", "user_id")
+
+
 def read_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.schema(schemas.CHANGE_POINT_SCHEMA).option("basePath", out_dir)
             .parquet(out_dir).select(*OUTPUT))
@@ -73,7 +81,7 @@ def change_point_backfill(spark: SparkSession, points_path: str, out_dir: str,
     """
     result = backfill_change_points(read_points(spark, points_path), penalty)
     with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        result.repartition("ds").write.mode("overwrite").partitionBy("ds").parquet(out_dir)
+        by_day(result).write.mode("overwrite").partitionBy("ds").parquet(out_dir)
     return read_by_day(spark, out_dir)
 
 
@@ -98,7 +106,7 @@ def write_day(result: DataFrame, table_dir: str, ds: str) -> None:
 
 def partition_archive(archive: DataFrame, table_dir: str) -> DataFrame:
     """Store change-point rows as a table partitioned by ds."""
-    archive.select(*OUTPUT).repartition("ds").write.mode("overwrite").partitionBy("ds").parquet(table_dir)
+    by_day(archive.select(*OUTPUT)).write.mode("overwrite").partitionBy("ds").parquet(table_dir)
     return read_by_day(archive.sparkSession, table_dir)
 
 
