@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from levelshift import schemas
 from levelshift.functions.validity import require_day, well_formed_day
 from levelshift.plans.detection import OUTPUT, change_points
-from levelshift.session import output_path, session_conf, table_path, work_path
+from levelshift.session import output_path, session_conf, shared_dir, table_path, work_path
 from levelshift.sources import fs
 from levelshift.sources.sinks import write_parquet_micros, write_parquet_overwrite
 from levelshift.sources.tables import breaks_archive, read_parquet
@@ -79,7 +79,10 @@ def change_point_backfill(spark: SparkSession, points_path: str, out_dir: str,
 
     Dynamic partition overwrite replaces exactly the days this run writes.
     """
-    result = backfill_change_points(read_points(spark, points_path), penalty)
+    shared_dir(spark)   # makes sure the checkpoint folder is set
+    # checkpoint the breaks (small next to the points) so that sampling them for the
+    # range layout does not run the detection a second time
+    result = backfill_change_points(read_points(spark, points_path), penalty).checkpoint()
     with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         by_day(result).write.mode("overwrite").partitionBy("ds").parquet(out_dir)
     return read_by_day(spark, out_dir)
