@@ -28,6 +28,10 @@ def grouped_map(df: DataFrame, keys: Sequence[str], fn: Callable, schema, *,
     second argument as ``Iterator[pd.DataFrame]``.  ``order_by`` makes each
     group arrive sorted by those columns (a secondary sort after hash
     partitioning by the keys), which streaming functions can rely on.
+
+    ``fn`` runs in Python workers: define it in an importable module shipped to
+    the executors, or in the calling script or function, which Spark pickles by
+    value.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if _takes_iterator(fn):

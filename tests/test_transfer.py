@@ -54,3 +54,24 @@ def test_grouped_map_binds_parameters(spark):
     got = {r.k: r.total for r in grouped_map(df, ["k"], _scaled_sum, "k string, total double",
                                              factor=10.0).collect()}
     assert got == {"a": 30.0, "b": 50.0}
+
+
+def test_micros_sink_stores_zoneless_microseconds(spark, sf0001, scratch):
+    import pyarrow.parquet as pq
+
+    from levelshift.sources.tables import metric_points
+
+    out = f"{scratch}/micros"
+    local = out[len("file:"):] if out.startswith("file:") else out
+    back = sinks.write_parquet_micros(metric_points(spark, sf0001), out)
+    files = glob.glob(os.path.join(local, "*.parquet"))
+    schema = pq.read_schema(files[0])
+    assert schema.names == ["user_id", "ts", "value", "ds"]
+    assert str(schema.field("ts").type) == "timestamp[us]"
+    assert back.count() == metric_points(spark, sf0001).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = spark.read.parquet(out).orderBy("ts").select("ts").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert first == spark.read.parquet(out).orderBy("ts").select("ts").first()[0]
