@@ -175,18 +175,35 @@ def points_quality_report_report(spark: SparkSession, tables_dir: str) -> DataFr
     return points_quality_report(metric_points(spark, tables_dir))
 
 
+def lower_median_per_day(lengths: DataFrame) -> DataFrame:
+    """Per ds, the ceil(m/2)-th smallest of its m series lengths, exactly.
+
+    Lengths are first counted per (ds, length) - a histogram whose size is bounded
+    by the number of distinct lengths, not of series - and a running count over
+    it finds the median, so no task holds a day's list of series.
+    """
+    hist = lengths.groupBy("ds", "n_points").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("ds").orderBy("n_points").rowsBetween(Window.unboundedPreceding, 0)
+    day = Window.partitionBy("ds")
+    return (hist.withColumn("_cum", F.sum("_c").over(running))
+            .withColumn("_m", F.sum("_c").over(day))
+            .where(F.col("_cum") >= F.ceil(F.col("_m") / 2))
+            .groupBy("ds").agg(F.min("n_points").cast("bigint").alias("median_len")))
+
+
 def series_length_profile(points: DataFrame) -> DataFrame:
     """Per day: how many series, valid points, and how their lengths spread (skew)."""
     lengths = series_lengths(points)
     n = F.col("n_points")
-    return (lengths.groupBy("ds").agg(
+    stats = lengths.groupBy("ds").agg(
         F.count(F.lit(1)).alias("series"),
         F.sum(n).cast("bigint").alias("points"),
         F.min(n).cast("bigint").alias("min_len"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n_points)").cast("bigint").alias("median_len"),
         F.max(n).cast("bigint").alias("max_len"),
         F.count(F.when(n < 10, 1)).alias("short_series"))
-        .withColumn("top_share", F.col("max_len") / F.col("points")))
+    return (stats.join(lower_median_per_day(lengths), "ds")
+            .select("ds", "series", "points", "min_len", "median_len", "max_len", "short_series",
+                    (F.col("max_len") / F.col("points")).alias("top_share")))
 
 
 def series_length_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
