@@ -25,6 +25,7 @@ from levelshift.sources.tables import gen_settings
 SETTING_COLUMNS = ["setting_id", "ds", "users", "min_points", "max_points", "skew_user_prob",
                    "skew_multiplier", "seed"]
 MIN_POINTS_FLOOR = 23   # three distinct breaks in [10, n - 11] need n >= 23
+USER_CHUNK = 10_000     # users expanded together from one row
 
 
 def setting_reason() -> F.Column:
@@ -58,13 +59,22 @@ def valid_settings(settings: DataFrame) -> DataFrame:
 
 
 def gen_user_ids(settings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per (valid setting, i): user_id 'u' + i zero-padded to at least 6 digits."""
+    """One row per (valid setting, i): user_id 'u' + i zero-padded to at least 6 digits.
+
+    Users are made in two steps: a setting becomes chunks of USER_CHUNK users,
+    the chunks are spread over tasks, and each task expands its chunks, so no
+    single row or task ever holds a large setting's whole user list.
+    """
     spark = settings.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    users = (valid_settings(settings)
-             .select(*SETTING_COLUMNS, F.explode(F.sequence(F.lit(0), F.col("users") - 1)).alias("i")))
-    return (users.repartition(n, "setting_id", "i")
-            .withColumn("user_id", F.format_string("u%06d", F.col("i"))))
+    last_chunk = ((F.col("users") - 1) / USER_CHUNK).cast("int")
+    chunks = (valid_settings(settings)
+              .select(*SETTING_COLUMNS, F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk"))
+              .repartition(n, "setting_id", "chunk"))
+    first = F.col("chunk") * USER_CHUNK
+    last = F.least(F.col("users"), first + USER_CHUNK) - 1
+    users = chunks.select(*SETTING_COLUMNS, F.explode(F.sequence(first, last)).alias("i"))
+    return users.withColumn("user_id", F.format_string("u%06d", F.col("i")))
 
 
 def gen_skewed_lengths(settings: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -86,3 +86,13 @@ def test_user_ids_are_padded_not_truncated(spark):
     df = spark.createDataFrame([(0,), (42,), (1234567,)], "i int")
     got = [r.u for r in df.select(F.format_string("u%06d", F.col("i")).alias("u")).collect()]
     assert got == ["u000000", "u000042", "u1234567"]
+
+
+def test_user_ids_cover_every_index_once(spark):
+    rows = [(1, "2025-03-01", 25003, 23, 23, 0.0, 1, 1), (2, "2025-03-01", 1, 23, 23, 0.0, 1, 1),
+            (3, "2025-03-01", 10000, 23, 23, 0.0, 1, 1)]
+    u = S.gen_user_ids(_settings(spark, rows), partitions=7)
+    got = {r.setting_id: (r.n, r.lo, r.hi, r.d) for r in
+           u.groupBy("setting_id").agg(F.count("*").alias("n"), F.min("i").alias("lo"), F.max("i").alias("hi"),
+                                       F.countDistinct("user_id").alias("d")).collect()}
+    assert got == {1: (25003, 0, 25002, 25003), 2: (1, 0, 0, 1), 3: (10000, 0, 9999, 10000)}
