@@ -26,6 +26,7 @@ SETTING_COLUMNS = ["setting_id", "ds", "users", "min_points", "max_points", "ske
                    "skew_multiplier", "seed"]
 MIN_POINTS_FLOOR = 23   # three distinct breaks in [10, n - 11] need n >= 23
 USER_CHUNK = 10_000     # users expanded together from one row
+POINT_CHUNK = 100_000   # points of one series expanded together from one row
 
 
 def setting_reason() -> F.Column:
@@ -125,8 +126,16 @@ def gen_segments(settings: DataFrame, partitions: int | None = None) -> DataFram
 
 def points(settings: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every generated point with its segment number, in-segment index and value."""
+    spark = settings.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     u = user_plans(settings, partitions)
-    p = u.select("*", F.explode(F.sequence(F.lit(0), F.col("n_points") - 1)).alias("j_global"))
+    # a long series is cut into chunks of POINT_CHUNK points expanded by different tasks
+    last_chunk = ((F.col("n_points") - 1) / POINT_CHUNK).cast("int")
+    c = (u.select("*", F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk"))
+         .repartition(n, "setting_id", "i", "_chunk"))
+    first = F.col("_chunk") * POINT_CHUNK
+    last = F.least(F.col("n_points"), first + POINT_CHUNK) - 1
+    p = c.select("*", F.explode(F.sequence(first, last)).alias("j_global"))
     before = F.filter("breaks", lambda b: b <= F.col("j_global"))
     seg = F.size(before) + 1
     start = F.coalesce(F.array_max(before), F.lit(0))

@@ -96,3 +96,12 @@ def test_user_ids_cover_every_index_once(spark):
            u.groupBy("setting_id").agg(F.count("*").alias("n"), F.min("i").alias("lo"), F.max("i").alias("hi"),
                                        F.countDistinct("user_id").alias("d")).collect()}
     assert got == {1: (25003, 0, 25002, 25003), 2: (1, 0, 0, 1), 3: (10000, 0, 9999, 10000)}
+
+
+def test_chunked_expansion_gives_the_same_rows(spark, monkeypatch):
+    rows = [(1, "2025-03-01", 7, 23, 90, 0.2, 3, 5)]
+    whole = S.gen_events(_settings(spark, rows)).collect()
+    monkeypatch.setattr(S, "POINT_CHUNK", 7)
+    monkeypatch.setattr(S, "USER_CHUNK", 2)
+    chunked = S.gen_events(_settings(spark, rows), partitions=5).collect()
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, chunked))
