@@ -8,8 +8,9 @@ position and turn anything that does not parse into NULL.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: a quoted stretch, whose commas do not count, or any other characters.
+# It is read from left to right and never goes back, so long fields cost no stack.
+FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"|[^,])*+)'
 INT_TEXT = "^[+-]?[0-9]+$"
 DATE_TEXT = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 DECIMAL_TEXT = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -22,7 +23,7 @@ def strip_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """array<string> of the raw fields of one CSV line."""
-    return F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -1,68 +1,32 @@
 """Positions of rows within their group in a sort order, computed across tasks.
 
 A window with ``row_number`` over ``partitionBy(key)`` ranks each group in one
-task, so one huge group becomes one long task.  Here the rows are instead
-range-partitioned on (key, order columns): a group too big for one partition is
-cut into consecutive pieces held by neighbouring partitions.  Each task numbers
-its rows per group in sorted order, and a group that continues from earlier
-partitions adds the number of its rows there.  Only the first group of a
-partition can continue from an earlier one, so the table of such offsets has
-at most one row per partition: its broadcast has a size bound that does not
-grow with the data.
+task, so one huge group becomes one long task.  Here each group is cut into
+pieces by a value of the row itself, such as the hour of its timestamp.  Rows
+are ranked within their piece, and the number of rows in the group's earlier
+pieces is added.
 """
 
-from typing import Iterator, Sequence
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from levelshift.operators.batches import key_runs
-
-PID = "_partition"
-LOCAL = "_local"
+from typing import Sequence
 
-
-def _local_index(keys: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, count = None, 0
-        for b in batches:
-            n = b.shape[0]
-            if n == 0:
-                continue
-            bounds, cols = key_runs(b, keys)
-            starts = np.asarray(bounds[:-1])
-            run_id = np.repeat(np.arange(starts.shape[0]), np.diff(bounds))
-            local = np.arange(n, dtype=np.int64) - starts[run_id]
-            first_key = tuple(c[0] for c in cols)
-            if last_key is not None and first_key == last_key:
-                local[run_id == 0] += count
-            last_key = tuple(c[-1] for c in cols)
-            count = int(local[-1]) + 1
-            yield b.assign(**{LOCAL: local})
-    return run
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "pos",
-              partitions: int | None = None) -> DataFrame:
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, piece: Column) -> DataFrame:
     """df with ``name``: 0, 1, ... within each group of ``keys`` in ``order`` order.
 
-    Rows equal in keys and order columns get consecutive positions in any order.
+    ``piece`` must never fall while the order columns rise, and neither it nor
+    the keys may be NULL.  Rows equal in keys and order columns get consecutive
+    positions in any order.
     """
-    keys, order = list(keys), list(order)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = keys + order
-    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn(PID, F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField(LOCAL, T.LongType(), False)])
-    tagged = ranged.mapInPandas(_local_index(keys), schema)
-    runs = ranged.groupBy(PID, *keys).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*keys).orderBy(PID)
-    offsets = (runs.withColumn("_offset", F.sum("_rows").over(before) - F.col("_rows"))
-               .where(F.col("_offset") > 0).select(PID, *keys, "_offset"))
-    out = tagged.join(F.broadcast(offsets), [PID, *keys], "left")
-    pos = (F.col(LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    return out.select(*df.columns, pos.alias(name))
+    keys = list(keys)
+    cut = df.withColumn("_piece", piece)
+    before = Window.partitionBy(*keys).orderBy("_piece")
+    earlier = cut.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, "_piece", (F.sum("_rows").over(before) - F.col("_rows")).alias("_earlier"))
+    own = F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order)) - 1
+    ranked = cut.withColumn("_own", own).join(earlier, [*keys, "_piece"])
+    return ranked.select(*df.columns, (F.col("_own") + F.col("_earlier")).cast("int").alias(name))

@@ -1,17 +1,15 @@
 """Spark operator: segment every keyed series with the PELT kernel.
 
-Plan shape: hash-partition the points by the series key and sort each partition
-by (key, ts, value), so every series is one contiguous, time-ordered run inside
-one partition (a secondary sort).  A partition function then streams the Arrow
-batches, splits them into series with vectorised key comparisons, and feeds
-each run to the kernel, which folds it into grid-point prefix sums.  A long
-series is never materialised as a pandas frame (memory per series is
-O(n / jump) for the mean-based costs), and a short one costs a few array
-slices rather than a pandas frame of its own.  Only the key, time and value
-columns cross into Python.
+With a mean-based cost and breaks on a grid, points are ranked across tasks and
+folded into blocks of consecutive points with map-side combining, so no task
+sorts or holds the points of a long series; only the blocks come together for
+the search.  Other costs, and breaks at every position, need the points
+themselves: they are hash-partitioned by series and sorted by time, and a
+partition function streams them to the kernel.  Times cross into Python as
+microseconds, so the session's time zone plays no part.
 """
 
-from typing import Iterator, Sequence
+from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,10 +21,9 @@ from levelshift.operators.batches import groups, runs
 from levelshift.operators.pelt import SeriesAccumulator, from_blocks, needs_values, segment_ends, segments
 from levelshift.operators.positions import positions
 
-# Series at least this long are pre-aggregated into grid blocks across tasks before the
-# search; at most MAX_LONG_SERIES such keys are routed that way (a bound on the key list).
-LONG_SERIES_POINTS = 250_000
-MAX_LONG_SERIES = 10_000
+TIME = "_micros"
+# Points of one series and hour are ranked together.
+PIECE_MICROS = 3_600_000_000
 
 SEGMENT_FIELDS = [
     T.StructField("model", T.StringType(), False),
@@ -36,22 +33,14 @@ SEGMENT_FIELDS = [
     T.StructField("start_pos", T.IntegerType(), False),
     T.StructField("end_pos", T.IntegerType(), False),
     T.StructField("n", T.IntegerType(), False),
-    T.StructField("start_ts", T.TimestampType(), True),
-    T.StructField("end_ts", T.TimestampType(), True),
+    T.StructField("start_ts", T.LongType(), True),
+    T.StructField("end_ts", T.LongType(), True),
     T.StructField("mean", T.DoubleType(), True),
     T.StructField("sd", T.DoubleType(), True),
     T.StructField("cost", T.DoubleType(), True),
 ]
 
 
-def _ts_ticks(s: pd.Series) -> np.ndarray:
-    return s.to_numpy(dtype="datetime64[ns]").view(np.int64)
-
-
-def _ticks_ts(v) -> pd.Series:
-    return pd.Series(np.asarray(v, dtype=np.int64).view("datetime64[ns]"))
-
-
 class _OrderGuard:
     """Fails loudly if a series does not arrive in (ts, value) order."""
 
@@ -77,150 +66,89 @@ def _key_values(key) -> list:
     return [k.item() if hasattr(k, "item") else k for k in key]
 
 
-def _series_chunks(batches, keys, ts_col, value_col):
-    """Per-series runs (key, values, ticks) of a partition sorted by (key, ts, value)."""
-    cols = {"v": lambda b: b[value_col].to_numpy(np.float64), "t": lambda b: _ts_ticks(b[ts_col])}
-    for key, arrays in runs(batches, keys, cols):
-        yield key, arrays["v"], arrays["t"]
-
-
-def _map_series(batches, keys, ts_col, value_col, jump, keep_values, on_series):
-    """Feed every series of an ordered partition to an accumulator; call on_series at its end."""
+def _whole_series(batches, keys, value_col, jump, keep_values, min_points):
+    """(key, grid) of every long enough series of a partition sorted by (key, time, value)."""
+    cols = {"v": lambda b: b[value_col].to_numpy(np.float64), "t": lambda b: b[TIME].to_numpy(np.int64)}
     cur, acc, guard = None, None, None
-    for key, vals, ticks in _series_chunks(batches, keys, ts_col, value_col):
+    for key, a in runs(batches, keys, cols):
         if acc is None or key != cur:
-            if acc is not None:
-                yield from on_series(cur, acc)
+            if acc is not None and acc.n >= min_points:
+                yield cur, acc.finish()
             cur, acc, guard = key, SeriesAccumulator(jump, keep_values), _OrderGuard()
-        guard.check(ticks, vals)
-        acc.feed(vals, ticks)
-    if acc is not None:
-        yield from on_series(cur, acc)
-
-
-def ordered_partitions(points: DataFrame, keys: Sequence[str], ts_col: str, value_col: str,
-                       partitions: int | None) -> DataFrame:
-    """Points hash-partitioned by key and sorted by (key, ts, value) within partitions.
-
-    Every series is then one contiguous, time-ordered run inside one partition.
-    """
-    spark = points.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (points.select(*keys, ts_col, value_col)
-            .repartition(n, *keys)
-            .sortWithinPartitions(*keys, ts_col, value_col))
-
-
-def _batched(rows_iter, columns, ts_fields=(), every: int = 4096):
-    """Group row lists into pandas frames (timestamps given as int64 ticks)."""
-    buf = []
+        guard.check(a["t"], a["v"])
+        acc.feed(a["v"], a["t"])
+    if acc is not None and acc.n >= min_points:
+        yield cur, acc.finish()
 
-    def frame():
-        pdf = pd.DataFrame(buf, columns=columns)
-        for c in ts_fields:
-            pdf[c] = _ticks_ts(pdf[c])
-        return pdf
-
-    for rows in rows_iter:
-        buf.extend(rows)
-        if len(buf) >= every:
-            yield frame()
-            buf = []
-    if buf:
-        yield frame()
-
-
-def _segment_rows(g, kv, model, pens, min_size, prune):
-    rows = []
-    for pen in pens:
-        ends = segment_ends(g, pen, model=model, min_size=min_size, prune=prune)
-        for no, (s, e, m, t0, t1, mean, sd, cost) in enumerate(segments(g, ends, model), 1):
-            rows.append(kv + [model, pen, g.n, no, s, e, m, t0, t1, mean, sd, cost])
-    return rows
-
-
-def _segment_schema(points: DataFrame, keys: list) -> T.StructType:
-    return T.StructType([T.StructField(points.schema[k].name, points.schema[k].dataType, True)
-                         for k in keys] + SEGMENT_FIELDS)
-
-
-def _segment_direct(points, keys, ts_col, value_col, model, pens, jump, min_size, min_points,
-                    prune, partitions):
-    schema = _segment_schema(points, keys)
-    keep = needs_values(model)
-    columns = schema.fieldNames()
-
-    def on_series(key, acc):
-        if acc.n >= min_points:
-            yield _segment_rows(acc.finish(), _key_values(key), model, pens, min_size, prune)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        series = _map_series(batches, keys, ts_col, value_col, jump, keep, on_series)
-        yield from _batched(series, columns, ("start_ts", "end_ts"))
 
-    return ordered_partitions(points, keys, ts_col, value_col, partitions).mapInPandas(run, schema)
+def _whole_blocks(batches, keys, jump, min_points):
+    """(key, grid) of every long enough series from its blocks, sorted by (key, block)."""
+    kinds = {"_n": np.int64, "_mean": np.float64, "_m2": np.float64, "_first": np.int64, "_last": np.int64}
+    cols = {name: (lambda b, name=name, kind=kind: b[name].to_numpy(kind)) for name, kind in kinds.items()}
+    for key, a in groups(batches, keys, cols):
+        g = from_blocks(*(a[name] for name in kinds), jump)
+        if g.n >= min_points:
+            yield key, g
 
 
-def grid_blocks(points: DataFrame, keys: Sequence[str], ts_col: str, value_col: str, jump: int,
-                partitions: int | None = None) -> DataFrame:
+def grid_blocks(points: DataFrame, keys: Sequence[str], value_col: str, jump: int) -> DataFrame:
     """Per series and block of ``jump`` consecutive points: count, mean, M2, first and last time.
 
     Points are ranked across tasks and the blocks aggregated with map-side
     combining, so no task ever sorts or holds a whole long series.
     """
     keys = list(keys)
-    ranked = positions(points.select(*keys, ts_col, value_col), keys, [ts_col, value_col], "_pos",
-                       partitions)
+    piece = F.floor(F.col(TIME) / F.lit(PIECE_MICROS))
+    ranked = positions(points, keys, [TIME, value_col], "_pos", piece)
     cnt = F.count(F.lit(1))
     return ranked.groupBy(*keys, F.floor(F.col("_pos") / jump).cast("long").alias("_block")).agg(
         cnt.alias("_n"), F.avg(value_col).alias("_mean"),
         (F.var_pop(value_col) * cnt).alias("_m2"),
-        F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"))
+        F.min(TIME).alias("_first"), F.max(TIME).alias("_last"))
 
 
-def _segment_blocked(points, keys, ts_col, value_col, model, pens, jump, min_size, min_points,
-                     prune, partitions):
-    schema = _segment_schema(points, keys)
-    columns = schema.fieldNames()
-    n = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (grid_blocks(points, keys, ts_col, value_col, jump, partitions)
-              .repartition(n, *keys).sortWithinPartitions(*keys, "_block"))
+def map_series(points: DataFrame, keys: Sequence[str], rows_of: Callable, fields: Sequence[T.StructField], *,
+               ts_col: str, value_col: str, model: str, jump: int, min_points: int,
+               partitions: int | None, in_blocks: bool | None = None) -> DataFrame:
+    """Rows that ``rows_of(grid)`` makes of every series of at least ``min_points`` points, after its key.
 
-    cols = {"_n": lambda b: b["_n"].to_numpy(np.int64),
-            "_mean": lambda b: b["_mean"].to_numpy(np.float64),
-            "_m2": lambda b: b["_m2"].to_numpy(np.float64),
-            "_first": lambda b: _ts_ticks(b["_first"]),
-            "_last": lambda b: _ts_ticks(b["_last"])}
+    ``in_blocks`` says whether series arrive as grid blocks; by default they do
+    wherever the cost needs no single values and breaks lie on a grid.
+    """
+    keys = list(keys)
+    n = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = T.StructType([T.StructField(k, points.schema[k].dataType, True) for k in keys] + list(fields))
+    columns = schema.fieldNames()
+    keep = needs_values(model)
+    timed = points.select(*keys, F.unix_micros(F.col(ts_col).cast("timestamp")).alias(TIME), value_col)
+    if in_blocks is None:
+        in_blocks = not keep and jump > 1
+    if in_blocks:
+        parts, order = grid_blocks(timed, keys, value_col, jump), ["_block"]
+    else:
+        parts, order = timed, [TIME, value_col]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def series():
-            for key, a in groups(batches, keys, cols):
-                g = from_blocks(a["_n"], a["_mean"], a["_m2"], a["_first"], a["_last"], jump)
-                if g.n >= min_points:
-                    yield _segment_rows(g, _key_values(key), model, pens, min_size, prune)
-
-        yield from _batched(series(), columns, ("start_ts", "end_ts"))
-
-    return blocks.mapInPandas(run, schema)
+        series = (_whole_blocks(batches, keys, jump, min_points) if in_blocks
+                  else _whole_series(batches, keys, value_col, jump, keep, min_points))
+        buf: list[list] = []
+        for key, grid in series:
+            head = _key_values(key)
+            buf.extend(head + row for row in rows_of(grid))
+            if len(buf) >= 4096:
+                yield pd.DataFrame(buf, columns=columns)
+                buf = []
+        if buf:
+            yield pd.DataFrame(buf, columns=columns)
 
-
-def long_series_keys(points: DataFrame, keys: Sequence[str], min_points: int,
-                     limit: int = MAX_LONG_SERIES) -> list | None:
-    """Keys of series with at least ``min_points`` rows, or None when more than ``limit`` exist.
-
-    Only the key columns are scanned and counts combine map-side; the list that
-    reaches the driver is checked against ``limit`` before it is used.
-    """
-    lengths = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_len"))
-    found = lengths.where(F.col("_len") >= min_points).select(*keys).limit(limit + 1).collect()
-    return None if len(found) > limit else [tuple(r) for r in found]
+    return parts.repartition(n, *keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def segment_series(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *,
                    ts_col: str = "ts", value_col: str = "value", model: str = "l2",
                    penalties: Sequence[float] = (10.0,), jump: int = 5, min_size: int = 2,
                    min_points: int = 10, prune: bool = True, partitions: int | None = None,
-                   long_series_from: int | None = LONG_SERIES_POINTS) -> DataFrame:
+                   in_blocks: bool | None = None) -> DataFrame:
     """One row per segment of every series with at least ``min_points`` points.
 
     ``points`` must hold only usable rows (see ``functions.validity.valid_point``).
@@ -228,23 +156,18 @@ def segment_series(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *
     a series without a break yields one segment.  Columns: the key columns, then
     model, penalty, n_points, segment_no, start_pos, end_pos (exclusive), n,
     start_ts, end_ts, mean, sd (population) and cost.
-
-    With a mean-based cost and ``jump`` > 1, series of at least
-    ``long_series_from`` points are first reduced to grid blocks across tasks
-    (see ``grid_blocks``) so that a hot series is sorted and pre-aggregated by many
-    tasks; the search itself stays one sequential pass per series.
     """
-    keys = list(keys)
-    args = (keys, ts_col, value_col, model, [float(p) for p in penalties], jump, min_size,
-            min_points, prune, partitions)
-    if long_series_from is None or model not in ("l2", "normal") or jump < 2:
-        return _segment_direct(points, *args)
-    long_keys = long_series_keys(points, keys, long_series_from)
-    if not long_keys:
-        return _segment_direct(points, *args)
-    is_long = F.struct(*keys).isin([F.struct(*[F.lit(v) for v in k]) for k in long_keys])
-    return (_segment_direct(points.where(~is_long), *args)
-            .unionByName(_segment_blocked(points.where(is_long), *args)))
+    pens = [float(p) for p in penalties]
+
+    def rows_of(g) -> Iterator[list]:
+        for pen in pens:
+            ends = segment_ends(g, pen, model=model, min_size=min_size, prune=prune)
+            for no, segment in enumerate(segments(g, ends, model), 1):
+                yield [model, pen, g.n, no, *segment]
+
+    found = map_series(points, keys, rows_of, SEGMENT_FIELDS, ts_col=ts_col, value_col=value_col, model=model,
+                       jump=jump, min_points=min_points, partitions=partitions, in_blocks=in_blocks)
+    return found.withColumns({c: F.timestamp_micros(c) for c in ("start_ts", "end_ts")})
 
 
 def breaks_from_segments(segs: DataFrame, keys: Sequence[str] = ("user_id", "ds")) -> DataFrame:
@@ -267,31 +190,17 @@ def smallest_penalty_for_budget(points: DataFrame, ladder: Sequence[float], max_
     The series is reduced once; the ladder is walked in order and stops at the
     first penalty that meets the budget.  Penalty and breaks are NULL when none does.
     """
-    keys = list(keys)
-    key_fields = [points.schema[k] for k in keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + [
-        T.StructField("penalty", T.DoubleType(), True),
-        T.StructField("breaks", T.IntegerType(), True),
-    ])
     lad = [float(p) for p in ladder]
-    keep = needs_values(model)
-    columns = schema.fieldNames()
 
-    def on_series(key, acc):
-        if acc.n < min_points:
-            return
-        g = acc.finish()
-        pen, brk = None, None
+    def rows_of(g) -> Iterator[list]:
         for p in lad:
-            k = len(segment_ends(g, p, model=model, min_size=min_size)) - 1
-            if k <= max_breaks:
-                pen, brk = p, k
-                break
-        yield [_key_values(key) + [pen, brk]]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in _batched(_map_series(batches, keys, ts_col, value_col, jump, keep, on_series), columns):
-            pdf["breaks"] = pdf["breaks"].astype("Int32")
-            yield pdf
-
-    return ordered_partitions(points, keys, ts_col, value_col, partitions).mapInPandas(run, schema)
+            breaks = len(segment_ends(g, p, model=model, min_size=min_size)) - 1
+            if breaks <= max_breaks:
+                yield [p, breaks]
+                return
+        yield [None, -1]
+
+    fields = [T.StructField("penalty", T.DoubleType(), True), T.StructField("breaks", T.IntegerType(), True)]
+    found = map_series(points, keys, rows_of, fields, ts_col=ts_col, value_col=value_col, model=model, jump=jump,
+                       min_points=min_points, partitions=partitions)
+    return found.withColumn("breaks", F.when(F.col("breaks") >= 0, F.col("breaks")))

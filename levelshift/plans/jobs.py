@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from levelshift import schemas
 from levelshift.functions.validity import require_day, well_formed_day
+from levelshift.operators.segmentation import breaks_from_segments, segment_series
 from levelshift.plans.detection import OUTPUT, change_points
-from levelshift.session import output_path, session_conf, shared_dir, table_path, work_path
+from levelshift.session import output_path, session_conf, table_path, work_path
 from levelshift.sources import fs
 from levelshift.sources.sinks import write_parquet_micros, write_parquet_overwrite
 from levelshift.sources.tables import breaks_archive, read_parquet
@@ -38,7 +39,7 @@ def day_change_points(points: DataFrame, ds: str, penalty: float = 10.0, model:
 
 
 def daily_change_point_job(spark: SparkSession, points_path: str, ds: str, out_dir: str,
-                           penalty: float = 10.0, model: str = "l2", num_files: int = 1) -> DataFrame:
+                           penalty: float = 10.0, model: str = "l2", num_files: int | None = None) -> DataFrame:
     """Detect one day and replace ``out_dir`` with its breaks; returns the written rows.
 
     The day is validated before anything is read; an empty day still writes a
@@ -52,7 +53,7 @@ def daily_change_point_job(spark: SparkSession, points_path: str, ds: str, out_d
 def daily_change_point_job_report(spark: SparkSession, tables_dir: str, ds: str = "2025-03-05",
                                   out_dir: str | None = None) -> DataFrame:
     return daily_change_point_job(spark, table_path(tables_dir, "metric_points"), ds,
-                                  out_dir or output_path(spark, "daily_change_points", tables_dir))
+                                  out_dir or output_path(spark, "daily_change_points"))
 
 
 def backfill_change_points(points: DataFrame, penalty: float = 10.0) -> DataFrame:
@@ -77,21 +78,36 @@ def change_point_backfill(spark: SparkSession, points_path: str, out_dir: str,
                           penalty: float = 10.0) -> DataFrame:
     """Detect every day in one run and write the rows partitioned by ds.
 
-    Dynamic partition overwrite replaces exactly the days this run writes.
+    Every day of the input is replaced, also by nothing if it has no breaks any
+    more; other days in the folder stay.  Returns the rows of the input's days.
     """
-    shared_dir(spark)   # makes sure the checkpoint folder is set
     # checkpoint the breaks (small next to the points) so that sampling them for the
     # range layout does not run the detection a second time
-    result = backfill_change_points(read_points(spark, points_path), penalty).checkpoint()
+    points = read_points(spark, points_path)
+    result = backfill_change_points(points, penalty).checkpoint()
+    examined = {r.ds for r in distinct_days(points).collect()}   # one row per calendar day
     with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         by_day(result).write.mode("overwrite").partitionBy("ds").parquet(out_dir)
-    return read_by_day(spark, out_dir)
+    found = {r.ds for r in result.select("ds").distinct().collect()}
+    for ds in sorted(examined - found):
+        if fs.exists(spark, day_folder(out_dir, ds)):
+            write_day(result.limit(0), out_dir, ds)
+    return read_days(spark, out_dir, found)
+
+
+def read_days(spark: SparkSession, table_dir: str, days: Iterable[str]) -> DataFrame:
+    """The rows of some days of a table partitioned by ds."""
+    paths = [day_folder(table_dir, ds) for ds in sorted(days)]
+    if not paths:
+        return spark.createDataFrame([], schemas.CHANGE_POINT_SCHEMA)
+    return (spark.read.schema(schemas.CHANGE_POINT_SCHEMA).option("basePath", table_dir)
+            .parquet(*paths).select(*OUTPUT))
 
 
 def change_point_backfill_report(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     return change_point_backfill(spark, table_path(tables_dir, "metric_points"),
-                                 out_dir or output_path(spark, "change_point_backfill", tables_dir))
+                                 out_dir or output_path(spark, "change_point_backfill"))
 
 
 def day_folder(table_dir: str, ds: str) -> str:
@@ -104,7 +120,7 @@ def write_day(result: DataFrame, table_dir: str, ds: str) -> None:
     Writing the partition folder itself (rather than dynamic overwrite) also
     clears the day when the new result is empty.
     """
-    result.drop("ds").repartition(1).write.mode("overwrite").parquet(day_folder(table_dir, ds))
+    result.drop("ds").hint("rebalance").write.mode("overwrite").parquet(day_folder(table_dir, ds))
 
 
 def partition_archive(archive: DataFrame, table_dir: str) -> DataFrame:
@@ -122,8 +138,22 @@ def change_point_day_upsert(spark: SparkSession, points_path: str, table_dir: st
     return read_by_day(spark, table_dir)
 
 
-def done_days(spark: SparkSession, out_dir: str, days: Iterable[str]) -> list[str]:
-    return [d for d in days if fs.exists(spark, f"{out_dir}/{DONE_MARKERS}/{d}/_SUCCESS")]
+def marker(out_dir: str, ds: str) -> str:
+    return f"{out_dir}/{DONE_MARKERS}/{ds}"
+
+
+def mark_day(spark: SparkSession, out_dir: str, ds: str, penalty: float | None) -> None:
+    """Note that a day's stored rows were found with ``penalty``; None while they are being replaced."""
+    spark.createDataFrame([(ds, penalty)], "ds string, penalty double").write.mode("overwrite").parquet(marker(out_dir, ds))
+
+
+def done_days(spark: SparkSession, out_dir: str, days: Iterable[str], penalty: float) -> list[str]:
+    """Days whose stored rows are complete and were found with ``penalty``."""
+    marked = [marker(out_dir, d) for d in days if fs.exists(spark, f"{marker(out_dir, d)}/_SUCCESS")]
+    if not marked:
+        return []
+    rows = spark.read.schema("ds string, penalty double").parquet(*marked).where(F.col("penalty") == penalty)
+    return sorted(r.ds for r in rows.collect())
 
 
 def change_point_resume(spark: SparkSession, points_path: str, out_dir: str, days: Iterable[str],
@@ -132,18 +162,19 @@ def change_point_resume(spark: SparkSession, points_path: str, out_dir: str, day
 
     Each day is written to its own partition folder (overwriting any partial
     output of an earlier, interrupted attempt) and only then marked done; a
-    restart skips marked days.  The result lists only marked days, so a partly
+    restart skips days marked with the same penalty.  The result lists only marked days, so a partly
     written day is never visible.  ``concurrent_days`` > 1 submits that many
     day jobs at once from driver threads; each is still marked on its own.
     """
     days = sorted(set(require_day(d) for d in days))
     points = read_points(spark, points_path)
-    finished = set(done_days(spark, out_dir, days))
+    finished = set(done_days(spark, out_dir, days, penalty))
 
     def run_day(ds: str) -> None:
+        if fs.exists(spark, marker(out_dir, ds)):
+            mark_day(spark, out_dir, ds, None)
         write_day(day_change_points(points, ds, penalty), out_dir, ds)
-        spark.createDataFrame([(ds,)], "ds string").write.mode("overwrite").parquet(
-            f"{out_dir}/{DONE_MARKERS}/{ds}")
+        mark_day(spark, out_dir, ds, penalty)
 
     pending = [d for d in days if d not in finished]
     if concurrent_days > 1 and len(pending) > 1:
@@ -155,12 +186,7 @@ def change_point_resume(spark: SparkSession, points_path: str, out_dir: str, day
     else:
         for ds in pending:
             run_day(ds)
-    complete = done_days(spark, out_dir, days)
-    if not complete:
-        return spark.createDataFrame([], schemas.CHANGE_POINT_SCHEMA)
-    paths = [day_folder(out_dir, d) for d in complete]
-    return (spark.read.schema(schemas.CHANGE_POINT_SCHEMA).option("basePath", out_dir)
-            .parquet(*paths).select(*OUTPUT))
+    return read_days(spark, out_dir, done_days(spark, out_dir, days, penalty))
 
 
 def distinct_days(points: DataFrame) -> DataFrame:
@@ -173,7 +199,7 @@ def change_point_resume_report(spark: SparkSession, tables_dir: str, days: list[
     path = table_path(tables_dir, "metric_points")
     if days is None:
         days = [r.ds for r in distinct_days(read_points(spark, path)).collect()]
-    return change_point_resume(spark, path, out_dir or output_path(spark, "change_point_resume", tables_dir), days,
+    return change_point_resume(spark, path, out_dir or output_path(spark, "change_point_resume"), days,
                                concurrent_days=4)
 
 
@@ -210,45 +236,38 @@ def archive_diff(fresh: DataFrame, archive: DataFrame) -> DataFrame:
             .select(*key, F.when(F.col("in_archive").isNull(), "added").otherwise("removed").alias("side")))
 
 
-MAX_FILTER_DAYS = 100_000
-
-
 def archive_diff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The diff, detecting only the days the archive holds.
-
-    The archive's days (one per calendar day, checked against a bound before they
-    reach the driver) become an IN filter that reaches the points scan, so days
-    the archive does not cover are never segmented.
-    """
+    """The diff, detecting only the days the archive holds, and those once."""
     archive = breaks_archive(spark, table_path(tables_dir, "breaks_archive"))
     points = read_points(spark, table_path(tables_dir, "metric_points"))
-    days = [r.ds for r in archive.select("ds").distinct().limit(MAX_FILTER_DAYS + 1).collect()]
-    if len(days) <= MAX_FILTER_DAYS:
-        points = points.where(F.col("ds").isin(days))
-    return archive_diff(backfill_change_points(points), archive)
+    covered = points.join(archive.select("ds").distinct(), "ds", "left_semi")
+    return archive_diff(backfill_change_points(covered).select("ds", "user_id", "cp_index").checkpoint(), archive)
 
 
 def generate_then_detect(spark: SparkSession, settings: DataFrame, events_dir: str, out_dir: str,
                          setting_id: int | None = None, penalty: float = 10.0) -> DataFrame:
-    """Generate one setting's day, store it with microsecond timestamps, then run the daily job on it."""
+    """Generate days of events, store them with microsecond timestamps, then detect their breaks.
+
+    Runs every valid setting, or the one named.  Settings may share a day and
+    its user ids, so series and breaks are kept apart by setting_id.
+    """
     from levelshift.plans.synthetic import gen_events, valid_settings
 
-    valid = valid_settings(settings)
-    if setting_id is None:
-        chosen = valid.orderBy("setting_id").limit(1)
-    else:
-        chosen = valid.where(F.col("setting_id") == setting_id)
-    row = chosen.select("setting_id", "ds").first()
-    if row is None:
+    chosen = valid_settings(settings)
+    if setting_id is not None:
+        chosen = chosen.where(F.col("setting_id") == setting_id)
+    if chosen.isEmpty():
         raise ValueError("no valid generator setting to run")
-    events = gen_events(chosen).select("user_id", "ts", "value", "ds")
-    write_parquet_micros(events, events_dir)
-    return daily_change_point_job(spark, events_dir, row.ds, out_dir, penalty=penalty)
+    write_parquet_micros(gen_events(chosen), events_dir)
+    events = spark.read.parquet(events_dir).withColumn("ts", F.col("ts").cast("timestamp"))
+    keys = ["setting_id", "user_id", "ds"]
+    breaks = breaks_from_segments(segment_series(events, keys, penalties=[penalty]), keys)
+    return write_parquet_overwrite(breaks.select("setting_id", *OUTPUT), out_dir, num_files=None)
 
 
 def generate_then_detect_report(spark: SparkSession, tables_dir: str, setting_id: int | None = None) -> DataFrame:
     from levelshift.sources.tables import gen_settings
 
-    base = output_path(spark, f"generate_then_detect/{setting_id}", tables_dir)
+    base = output_path(spark, "generate_then_detect")
     return generate_then_detect(spark, gen_settings(spark, tables_dir), f"{base}/events",
                                 f"{base}/change_points", setting_id)

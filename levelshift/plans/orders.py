@@ -9,7 +9,7 @@ pre-aggregated orders to one row per customer, so the join is one-to-one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levelshift import schemas
@@ -58,6 +58,24 @@ def customers_latest(lines: DataFrame) -> DataFrame:
     return latest.select("customer_id", "r.first_name", "r.last_name", "r.country")
 
 
+def customers_history(lines: DataFrame) -> DataFrame:
+    """Every version of each customer's record, in delivery order.
+
+    A version lasts from the line that brought it to the line of the next one;
+    a record delivered again unchanged starts none.
+    """
+    record = F.struct("first_name", "last_name", "country")
+    order = Window.partitionBy("customer_id").orderBy("line_id")
+    changed = customers_good(lines).withColumn("before", F.lag(record).over(order)).where(
+        F.col("before").isNull() | ~record.eqNullSafe(F.col("before")))
+    return changed.select("customer_id", F.row_number().over(order).alias("version"), "first_name", "last_name", "country",
+                          F.col("line_id").alias("from_line"), F.lead("line_id").over(order).alias("to_line"))
+
+
+def customers_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers_history(csv_lines(spark, tables_dir, CUSTOMER_LINES))
+
+
 def csv_scan_customers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_scan_customers(csv_lines(spark, tables_dir, CUSTOMER_LINES))
 
@@ -74,14 +92,14 @@ def customer_csv_quarantine_report(spark: SparkSession, tables_dir: str) -> Data
 def csv_customers_to_parquet_report(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None,
                                     quarantine_dir: str | None = None) -> DataFrame:
-    base = output_path(spark, "customer_ingest", tables_dir)
+    base = output_path(spark, "customer_ingest")
     return ingest_customers(csv_lines(spark, tables_dir, CUSTOMER_LINES),
                             out_dir or f"{base}/customers", quarantine_dir or f"{base}/customers_quarantine")
 
 
 def customers_latest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current customers, written as a Parquet table and read back."""
-    out_dir = out_dir or output_path(spark, "customers_latest", tables_dir)
+    out_dir = out_dir or output_path(spark, "customers_latest")
     latest = customers_latest(csv_lines(spark, tables_dir, CUSTOMER_LINES))
     latest.write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(schemas.CUSTOMER_SCHEMA).parquet(out_dir)
@@ -127,13 +145,13 @@ def csv_scan_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_orders_to_parquet_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                  quarantine_dir: str | None = None) -> DataFrame:
-    base = output_path(spark, "order_ingest", tables_dir)
+    base = output_path(spark, "order_ingest")
     return ingest_orders(csv_lines(spark, tables_dir, ORDER_LINES),
                          out_dir or f"{base}/orders", quarantine_dir or f"{base}/orders_quarantine")
 
 
 def orders_latest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "orders_latest", tables_dir)
+    out_dir = out_dir or output_path(spark, "orders_latest")
     orders_latest(csv_lines(spark, tables_dir, ORDER_LINES)).write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(schemas.ORDER_SCHEMA).parquet(out_dir)
 

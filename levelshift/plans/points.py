@@ -83,13 +83,13 @@ def min_length_filter_report(spark: SparkSession, tables_dir: str, m: int = 10)
     return min_length_filter(metric_points(spark, tables_dir), m)
 
 
-def order_series(points: DataFrame, partitions: int | None = None) -> DataFrame:
+def order_series(points: DataFrame) -> DataFrame:
     """Position of every valid point within its series, ordered by ts then value.
 
     Positions are computed across tasks (see ``operators.positions``), so a hot
     series is numbered in pieces by several tasks rather than by one.
     """
-    ranked = positions(usable(points), ["user_id", "ds"], ["ts", "value"], "pos", partitions)
+    ranked = positions(usable(points), ["user_id", "ds"], ["ts", "value"], "pos", F.date_trunc("hour", "ts"))
     return ranked.select("user_id", "ds", "pos", "ts", "value")
 
 
@@ -142,7 +142,7 @@ def write_quarantine(points: DataFrame, out_dir: str) -> DataFrame:
 
 def quarantine_bad_points_report(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "quarantine_bad_points", tables_dir)
+    out_dir = out_dir or output_path(spark, "quarantine_bad_points")
     return write_quarantine(metric_points(spark, tables_dir), out_dir)
 
 

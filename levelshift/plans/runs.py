@@ -55,11 +55,16 @@ def run_duration_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_parameters(runs: DataFrame) -> DataFrame:
-    """Penalty and model from each run's JSON conf; NULL when absent or unreadable."""
-    pen = F.get_json_object("conf", "$.penalty")
-    return runs.select("run_id", "ds",
-                       F.when(pen.rlike("^[-+]?[0-9.eE+-]+$"), pen.try_cast("double")).alias("penalty"),
-                       F.get_json_object("conf", "$.model").alias("model"))
+    """Penalty and model from each run's JSON conf; NULL when absent, unreadable or of another type."""
+    conf = F.try_parse_json("conf")
+
+    def value(key: str, kinds: tuple[str, ...], kind: str) -> F.Column:
+        found = F.try_variant_get(conf, f"$.{key}", "variant")
+        name = F.regexp_extract(F.schema_of_variant(found), "^[A-Z]+", 0)
+        return F.when(name.isin(*kinds), F.try_variant_get(conf, f"$.{key}", kind)).alias(key)
+
+    return runs.select("run_id", "ds", value("penalty", ("BIGINT", "DECIMAL", "DOUBLE"), "double"),
+                       value("model", ("STRING",), "string"))
 
 
 def run_parameters_report(spark: SparkSession, tables_dir: str) -> DataFrame:

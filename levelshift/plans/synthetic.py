@@ -214,7 +214,7 @@ def generate_events_from_settings(settings: DataFrame, out_dir: str) -> DataFram
 
 def generate_events_from_settings_report(spark: SparkSession, tables_dir: str,
                                          out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "generated_events", tables_dir)
+    out_dir = out_dir or output_path(spark, "generated_events")
     return generate_events_from_settings(gen_settings(spark, tables_dir), out_dir)
 
 

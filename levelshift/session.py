@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,11 +17,6 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # a local session is its own cluster: a fresh folder on this machine is shared by all its tasks
-        path = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this session")
     return path.rstrip("/")
@@ -52,16 +46,9 @@ def session_conf(spark: SparkSession, **settings):
                 spark.conf.set(key, value)
 
 
-def output_path(spark: SparkSession, name: str, source: str) -> str:
-    """The default output folder of a job over ``source``, below the shared folder.
-
-    Keyed by the input, so jobs that resume or overwrite by partition never mix
-    results of different inputs.
-    """
-    import hashlib
-
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{name}/{tag}"
+def output_path(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared one for what a job writes when no folder is named."""
+    return work_path(spark, name, unique=True)
 
 
 def table_path(tables_dir: str, name: str) -> str:

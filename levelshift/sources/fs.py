@@ -16,6 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders right below ``path`` that a write has completed."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return set()
+    found = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
+    return {f.getName() for f in found if exists(spark, f"{f}/_SUCCESS")}
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run."""
     p, fs = _fs(spark, path)

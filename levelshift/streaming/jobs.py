@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from levelshift import schemas
 from levelshift.functions.validity import valid_point, well_formed_day
-from levelshift.plans.detection import OUTPUT, change_points
-from levelshift.plans.jobs import write_day
+from levelshift.plans.detection import change_points
+from levelshift.plans.jobs import read_days, write_day
 from levelshift.plans.points import EVENT_COLUMNS, quarantine_reason
 from levelshift.session import session_conf
 from levelshift.sources import fs
@@ -99,6 +99,12 @@ def stream_quarantine(stream: DataFrame, usable_dir: str, quarantine_dir: str, c
 
 # ---------------------------------------------------------------- change points
 
+def _watermark(spark: SparkSession, marks: str, before: int):
+    """Latest time seen in the batches before one; marks cut off by a stop do not count."""
+    complete = [f"{marks}/{name}" for name in fs.finished(spark, marks) if int(name.removeprefix("batch=")) < before]
+    return spark.read.schema("max_ts timestamp").parquet(*complete).agg(F.max("max_ts")).first()[0] if complete else None
+
+
 class _DayDetector:
     """foreachBatch handler: stage rows, then (re)detect days whose input is complete."""
 
@@ -114,15 +120,13 @@ class _DayDetector:
                 .option("basePath", self.staging).parquet(self.staging).select(*EVENT_COLUMNS))
 
     def emitted_days(self) -> set[str]:
-        if not fs.exists(self.spark, f"{self.out_dir}/_days"):
-            return set()
-        return {r.ds for r in self.spark.read.parquet(f"{self.out_dir}/_days").collect()}
+        return fs.finished(self.spark, f"{self.out_dir}/_days")
 
     def detect(self, days: list[str]) -> None:
         if not days:
             return
         pts = self.staged().where(F.col("ds").isin(days))
-        result = change_points(pts)
+        result = change_points(pts).checkpoint()
         with session_conf(self.spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             result.write.mode("overwrite").partitionBy("ds").parquet(self.out_dir)
         # a day without breaks writes no partition: replace its folder with an empty file
@@ -130,9 +134,8 @@ class _DayDetector:
         empty = self.spark.createDataFrame([], schemas.CHANGE_POINT_SCHEMA)
         for d in sorted(set(days) - written):
             write_day(empty, self.out_dir, d)
-        done = sorted(self.emitted_days() | set(days))
-        self.spark.createDataFrame([(d,) for d in done], "ds string").write.mode("overwrite").parquet(
-            f"{self.out_dir}/_days")
+        for d in sorted(set(days) - self.emitted_days()):
+            self.spark.createDataFrame([(d,)], "day string").write.mode("overwrite").parquet(f"{self.out_dir}/_days/{d}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(valid_point() & well_formed_day("ds")).select(*EVENT_COLUMNS)
@@ -141,7 +144,7 @@ class _DayDetector:
                          F.collect_set("ds").alias("days")).first()
         self.spark.createDataFrame([(batch_id, stats.max_ts)], "batch_id long, max_ts timestamp").write.mode(
             "overwrite").parquet(f"{self.marks}/batch={batch_id}")
-        wm = self.spark.read.parquet(self.marks).agg(F.max("max_ts")).first()[0]
+        wm = _watermark(self.spark, self.marks, batch_id + 1)
         if wm is None:
             return
         emitted = self.emitted_days()
@@ -167,10 +170,7 @@ def stream_change_points(stream: DataFrame, out_dir: str, work_dir: str, checkpo
     handler = _DayDetector(spark, work_dir, out_dir, lateness_hours)
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler))
     handler.finish()
-    if not fs.exists(spark, f"{out_dir}/_days"):
-        return spark.createDataFrame([], schemas.CHANGE_POINT_SCHEMA)
-    return (spark.read.schema(schemas.CHANGE_POINT_SCHEMA).option("basePath", out_dir)
-            .parquet(out_dir).select(*OUTPUT))
+    return read_days(spark, out_dir, handler.emitted_days())
 
 
 # ---------------------------------------------------------------- late rows
@@ -183,10 +183,7 @@ class _LateRouter:
         self.lateness_hours = lateness_hours
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        wm = None
-        if fs.exists(self.spark, self.marks):
-            wm = (self.spark.read.parquet(self.marks).where(F.col("batch_id") < batch_id)
-                  .agg(F.max("max_ts")).first()[0])
+        wm = _watermark(self.spark, self.marks, batch_id)
         closes = (F.to_timestamp(F.date_add(F.try_to_date(F.col("ds"), "yyyy-MM-dd"), 1))
                   + F.make_dt_interval(F.lit(0), F.lit(self.lateness_hours)))
         late = F.coalesce(closes <= F.lit(wm), F.lit(False)) if wm is not None else F.lit(False)

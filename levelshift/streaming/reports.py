@@ -1,60 +1,47 @@
 """Entry points that run each streaming job over a tables folder.
 
-Checkpoints and outputs live below the session's shared folder, in a
-sub-folder keyed by the input path, so running a job again on the same input
-resumes from its checkpoint instead of starting over.
+Each call starts over, with its checkpoint and output in a new folder below the
+session's shared one.  To resume a stream, call its job with the folders of the
+earlier run.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from levelshift.session import shared_dir, table_path
+from levelshift.session import output_path
 from levelshift.streaming import jobs
 
 
-# Bumped whenever the layout of a job's state or output changes, so a new version never
-# resumes from a checkpoint written by an incompatible one.
-STATE_VERSION = 2
-
-
-def _base(spark: SparkSession, name: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/v{STATE_VERSION}/{name}-{tag}"
-
-
-def _source(spark: SparkSession, tables_dir: str):
-    path = table_path(tables_dir, "metric_points")
-    return path, jobs.point_stream(spark, tables_dir, "metric_points.parquet")
+def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.point_stream(spark, tables_dir, "metric_points.parquet")
 
 
 def stream_point_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, s = _source(spark, tables_dir)
-    b = _base(spark, "point_counts", path)
+    s = _source(spark, tables_dir)
+    b = output_path(spark, "point_counts")
     return jobs.stream_point_counts(s, f"{b}/out", f"{b}/checkpoint")
 
 
 def stream_dedupe_points_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, s = _source(spark, tables_dir)
-    b = _base(spark, "dedupe_points", path)
+    s = _source(spark, tables_dir)
+    b = output_path(spark, "dedupe_points")
     return jobs.stream_dedupe_points(s, f"{b}/out", f"{b}/checkpoint")
 
 
 def stream_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, s = _source(spark, tables_dir)
-    b = _base(spark, "quarantine", path)
+    s = _source(spark, tables_dir)
+    b = output_path(spark, "quarantine")
     return jobs.stream_quarantine(s, f"{b}/usable", f"{b}/quarantine", f"{b}/checkpoint")
 
 
 def stream_change_points_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, s = _source(spark, tables_dir)
-    b = _base(spark, "change_points", path)
+    s = _source(spark, tables_dir)
+    b = output_path(spark, "change_points")
     return jobs.stream_change_points(s, f"{b}/out", f"{b}/work", f"{b}/checkpoint")
 
 
 def stream_late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, s = _source(spark, tables_dir)
-    b = _base(spark, "late_rows", path)
+    s = _source(spark, tables_dir)
+    b = output_path(spark, "late_rows")
     return jobs.stream_late_rows(s, f"{b}/on_time", f"{b}/late", f"{b}/work", f"{b}/checkpoint")

@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from levelshift.operators.segmentation import segment_series
 from levelshift.plans import detection, tuning
+from levelshift.session import session_conf
 from levelshift.sources.tables import metric_points
 
 from brute import cost, search
@@ -60,11 +62,12 @@ def test_input_order_and_partitioning_do_not_matter(spark, sf0001):
     assert _rows(detection.change_points(shuffled, partitions=3)) == base
 
 
-def test_plan_has_one_exchange_and_no_second_sort(spark, sf0001):
+def test_points_are_ranked_in_pieces_and_only_blocks_meet_by_series(spark, sf0001):
     plan = detection.change_points_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
-    assert plan.count("Sort [") == 1
-    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(ts), IsNotNull(ds), IsNotNull(value)]" in plan
+    ranked = [line for line in plan.splitlines() if " Window " in line and "row_number" in line]
+    assert len(ranked) == 1 and "_piece" in ranked[0]
+    to_python = plan[plan.index("MapInPandas"):]
+    assert "_block" in to_python[:to_python.index("Exchange")]
 
 
 def test_dirty_rows_are_dropped_before_the_guard(spark, scratch):
@@ -135,13 +138,12 @@ def test_whole_span_series_join_days(spark, sf0001):
     assert got == sorted(out)
 
 
-def test_long_series_through_grid_blocks_give_the_same_segments(spark, sf001):
-    from levelshift.operators.segmentation import long_series_keys, segment_series
-
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_grid_blocks_and_ordered_points_give_the_same_segments(spark, sf001, reuse):
     pts = detection.usable_points(metric_points(spark, sf001))
-    assert len(long_series_keys(pts, ["user_id", "ds"], 2000)) > 0
-    direct = segment_series(pts, long_series_from=None).toPandas()
-    blocked = segment_series(pts, long_series_from=2000, partitions=13).toPandas()
+    with session_conf(spark, **{"spark.sql.exchange.reuse": reuse}):
+        direct = segment_series(pts, in_blocks=False).toPandas()
+        blocked = segment_series(pts, in_blocks=True, partitions=13).toPandas()
     key = ["user_id", "ds", "segment_no"]
     a = direct.sort_values(key).reset_index(drop=True)
     b = blocked.sort_values(key).reset_index(drop=True)
@@ -149,3 +151,18 @@ def test_long_series_through_grid_blocks_give_the_same_segments(spark, sf001):
     pd.testing.assert_frame_equal(a[exact], b[exact])
     for c in ("mean", "sd", "cost"):
         assert np.allclose(a[c], b[c], rtol=1e-7, atol=1e-6)
+
+
+def test_breaks_do_not_depend_on_the_session_time_zone(spark):
+    """Series over both clock changes of New York have the breaks they have in UTC."""
+    rows = [(f"u{day}", 1_000_000 * (start + 60 * i), 0.0 if i < 300 else 9.0, day)
+            for day, start in (("2025-03-09", 1741478400), ("2025-11-02", 1762041600)) for i in range(600)]
+    pts = spark.createDataFrame(rows, "user_id string, t long, value double, ds string")
+    pts = pts.select("user_id", F.timestamp_micros("t").alias("ts"), "value", "ds")
+    found = []
+    for zone in ("UTC", "America/New_York"):
+        with session_conf(spark, **{"spark.sql.session.timeZone": zone}):
+            for model in ("l2", "l1"):
+                out = detection.change_points(pts, model=model)
+                found.append(sorted(map(tuple, out.select("user_id", F.unix_micros("change_point_ts"), "cp_index").collect())))
+    assert found[0] == found[1] == found[2] == found[3] and len(found[0]) == 2

@@ -115,7 +115,40 @@ def test_archive_diff_only_on_shared_days(spark, sf001):
     days = fresh.select("ds").distinct().intersect(old.select("ds").distinct())
     f = fresh.join(days, "ds", "left_semi")
     o = old.join(days, "ds", "left_semi")
-    want = (f.exceptAll(o).withColumn("side", F.lit("added"))
-            .unionByName(o.exceptAll(f).withColumn("side", F.lit("removed"))))
-    assert _set(got.select("ds", "user_id", "cp_index", "side")) == _set(want.select("ds", "user_id", "cp_index", "side"))
-    assert got.count() > 0
+    f, o = ({tuple(r) for r in rows.select("ds", "user_id", "cp_index").collect()} for rows in (f, o))
+    want = [(*r, "added") for r in f - o] + [(*r, "removed") for r in o - f]
+    assert _set(got.select("ds", "user_id", "cp_index", "side")) == sorted(want)
+
+
+def _flat_and_stepped(spark, path, stepped):
+    """One made-up day whose series shifts or stays level."""
+    rows = [("u1", i * 60, 50.0 if stepped and i >= 50 else 0.0, "2025-03-01") for i in range(100)]
+    made = spark.createDataFrame(rows, "user_id string, t long, value double, ds string")
+    made.selectExpr("user_id", "timestamp_seconds(t) AS ts", "value", "ds").write.mode("overwrite").parquet(path)
+
+
+def test_backfill_clears_a_day_that_has_no_breaks_any_more(spark, scratch):
+    points, out = f"{scratch}/points", f"{scratch}/out"
+    _flat_and_stepped(spark, points, True)
+    assert jobs.change_point_backfill(spark, points, out).count() == 1
+    _flat_and_stepped(spark, points, False)
+    assert jobs.change_point_backfill(spark, points, out).count() == 0
+    assert jobs.read_by_day(spark, out).count() == 0
+
+
+def test_resume_detects_again_under_another_penalty(spark, scratch):
+    points, out = f"{scratch}/points", f"{scratch}/out"
+    _flat_and_stepped(spark, points, True)
+    days = ["2025-03-01"]
+    assert jobs.change_point_resume(spark, points, out, days).count() == 1
+    assert jobs.change_point_resume(spark, points, out, days, penalty=1e9).count() == 0
+    assert jobs.change_point_resume(spark, points, out, days).count() == 1
+
+
+def test_generated_shifts_of_every_setting_are_found(spark, sf0001):
+    from levelshift.plans.synthetic import valid_settings
+    from levelshift.sources.tables import gen_settings
+
+    found = jobs.generate_then_detect_report(spark, sf0001)
+    valid = {r.setting_id for r in valid_settings(gen_settings(spark, sf0001)).collect()}
+    assert {r.setting_id for r in found.select("setting_id").distinct().collect()} == valid

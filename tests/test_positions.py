@@ -1,29 +1,22 @@
-"""Positions within series computed across tasks equal a per-series window ranking."""
-
+"""Positions computed across tasks equal a per-series window ranking."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from levelshift.operators.positions import positions
 from levelshift.plans import points
+from levelshift.session import session_conf
 from levelshift.sources.tables import metric_points
 
 
-@pytest.mark.parametrize("parts", [3, 17, 64])
-def test_positions_equal_window_ranking(spark, sf001, parts):
-    pts = metric_points(spark, sf001)
-    got = points.order_series(pts, partitions=parts)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("unit", ["hour", "year"])
+def test_positions_equal_window_ranking(spark, sf001, reuse, unit):
+    pts = points.usable(metric_points(spark, sf001)).withColumn("extra", F.col("value") * 2)
     w = Window.partitionBy("user_id", "ds").orderBy("ts", "value")
-    want = points.usable(pts).select("user_id", "ds", (F.row_number().over(w) - 1).cast("int").alias("pos"),
-                                     "ts", "value")
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
-
-
-def test_hot_series_spans_partitions(spark, sf001):
-    pts = points.usable(metric_points(spark, sf001))
-    from levelshift.operators.positions import PID
-
-    ranged = pts.repartitionByRange(64, "user_id", "ds", "ts", "value").withColumn(PID, F.spark_partition_id())
-    spread = ranged.groupBy("user_id", "ds").agg(F.countDistinct(PID).alias("p")).agg(F.max("p")).first()[0]
-    assert spread > 1
+    with session_conf(spark, **{"spark.sql.exchange.reuse": reuse}):
+        got = positions(pts, ["user_id", "ds"], ["ts", "value"], "pos", F.date_trunc(unit, "ts"))
+        want = pts.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+        assert got.count() == want.count()
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
