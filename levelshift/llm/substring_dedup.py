@@ -8,7 +8,8 @@ where sorting finds the windows that occur twice.  Minimisers that occur only
 once in the corpus cannot belong to a repeated window, so such pieces stay.
 
 A minimiser that very many pieces share is dealt out to several tasks.  Windows
-met twice in one of them are settled; the others meet again, by window.
+met twice in one of them are settled; one of each kind goes on to meet those of
+the other tasks, by window.
 """
 
 from __future__ import annotations
@@ -111,8 +112,8 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _repeated(table: pa.Table, starts: np.ndarray, window: int, dealt: bool) -> dict:
     """Stretches covered by windows that occur twice in their group.
 
-    Rows without a piece are such stretches already.  With ``dealt``, windows of
-    dealt-out groups that occur once go on as pieces of their own.
+    Rows without a piece are such stretches already.  With ``dealt``, each window
+    of a dealt-out group goes on once as a piece of its own.
     """
     piece = table.column("piece").combine_chunks()
     doc_id, low, key = (table.column(n).to_numpy() for n in ("doc_id", "low", "key"))
@@ -122,9 +123,8 @@ def _repeated(table: pa.Table, starts: np.ndarray, window: int, dealt: bool) ->
     code = windows(words.code, window)
     at = np.flatnonzero(row[: len(code)] == row[window - 1 :]) if len(code) else np.empty(0, np.int64)
     own = code[at] ^ mix(group[row[at]].astype(np.uint64) + np.uint64(1))
-    _, place, often = np.unique(own, return_inverse=True, return_counts=True)
-    again = often[place] > 1
-    hit = at[again]
+    _, once, place, often = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
+    hit = at[often[place] > 1]
     new = np.ones(len(hit), bool)
     new[1:] = (hit[1:] != hit[:-1] + 1) | (row[hit[1:]] != row[hit[:-1]])
     first = np.flatnonzero(new)
@@ -132,7 +132,7 @@ def _repeated(table: pa.Table, starts: np.ndarray, window: int, dealt: bool) ->
     begins, ends = low[row[begin]] + begin - words.first[row[begin]], low[row[begin]] + last - words.first[row[begin]] + window
     out = {"key": doc_id[row[begin]], "doc_id": doc_id[row[begin]], "low": begins, "high": ends, "piece": [None] * len(begin)}
     if dealt:
-        alone = at[~again]
+        alone = at[np.sort(once)]
         alone = alone[table.column("dealt").to_numpy()[row[alone]]]
         data = words.data.tobytes()
         text = [data[a:b] for a, b in zip(words.start[alone].tolist(), words.end[alone + window - 1].tolist(), strict=True)]
