@@ -29,6 +29,8 @@ AUDITED = 200
 NEAR = 48
 LINKS = 16
 DETOUR = 1.2
+#: Numbers in the largest array that a search of several vectors makes.
+HELD = 2_000_000
 
 
 def spherical_centres(vectors: np.ndarray, many: int, turns: int = 8) -> np.ndarray:
@@ -52,8 +54,8 @@ def pruned_links(vectors: np.ndarray) -> np.ndarray:
     n = len(vectors)
     near = min(NEAR, n - 1)
     out = np.full((n, LINKS), -1)
-    for low in range(0, n if near > 0 else 0, 512):
-        rows = np.arange(low, min(low + 512, n))
+    for low in range(0, n if near > 0 else 0, 256):
+        rows = np.arange(low, min(low + 256, n))
         close = vectors[rows] @ vectors.T
         close[np.arange(len(rows)), rows] = -np.inf
         chosen = np.argpartition(-close, near - 1, 1)[:, :near]
@@ -188,7 +190,7 @@ def _search(distinct: DataFrame, count: int, overlap: int, cosine: float) -> tup
         links, least = np.zeros(len(table), np.int64), ids.copy()
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
             graph = _local_links(ids[a:b], owner[(owner >= a) & (owner < b)] - a, target[(owner >= a) & (owner < b)])
-            step = max(1, 16_000_000 // (b - a))
+            step = max(1, HELD // max(b - a, graph.shape[1] * vectors.shape[1]))
             for low in range(a, b, step):
                 rows = np.arange(low, min(low + step, b))
                 found = in_range(vectors[a:b], graph, rows - a, cosine)
