@@ -23,9 +23,6 @@ from dataclasses import dataclass
 import numpy as np
 
 REL_TOL = 1e-9
-EXACT_PAIRS_UP_TO = 2048
-L1_VECTOR_FROM = 16          # candidate starts from which l1 costs are computed together
-L1_MAX_CELLS = 4_000_000     # ... as long as the candidates-by-span matrix stays this small
 
 MODELS = ("l2", "l1", "normal", "rbf")
 
@@ -197,65 +194,65 @@ class _MeanCost:
 
 
 class _L1Cost:
-    """Sum of absolute deviations from the segment median."""
+    """Sum of absolute deviations from the segment median.
+
+    The ranks of the series are laid out bit by bit (a wavelet matrix), with
+    counts and sums of the values whose bit is 0.  Walking down the bits finds,
+    for all candidate segments at once and whatever their length, the sum of a
+    segment's smaller half and its middle value.
+    """
 
     def __init__(self, g: GridSeries):
         if g.values is None:
             raise ValueError("l1 cost needs the raw values")
         self.g = g
-        self.x = g.values
+        x = g.values - np.median(g.values)
+        n = x.shape[0]
+        self.total = np.concatenate([[0.0], np.cumsum(x)])
+        rank = np.empty(n, dtype=np.int64)
+        rank[np.argsort(x, kind="stable")] = np.arange(n)
+        self.levels = []
+        for bit in reversed(range(max(1, (n - 1).bit_length()))):
+            low = (rank >> bit) & 1 == 0
+            self.levels.append((np.concatenate([[0], np.cumsum(low)]),
+                                np.concatenate([[0.0], np.cumsum(np.where(low, x, 0.0))])))
+            order = np.argsort(~low, kind="stable")
+            rank, x = rank[order], x[order]
+        self.last = x
 
     def __call__(self, s_idx: np.ndarray, k: int) -> np.ndarray:
-        g, x = self.g, self.x
-        t = int(g.pos[k])
-        starts = np.asarray(g.pos[s_idx], dtype=np.int64)
-        lo = int(starts.min()) if starts.size else t
-        if starts.shape[0] >= L1_VECTOR_FROM and starts.shape[0] * (t - lo) <= L1_MAX_CELLS:
-            return self._suffix_costs(x[lo:t], starts - lo)
-        out = np.empty(starts.shape[0], dtype=np.float64)
-        for i, s in enumerate(starts):
-            seg = x[s:t]
-            out[i] = np.abs(seg - np.median(seg)).sum()
-        return out
-
-    @staticmethod
-    def _suffix_costs(w: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Costs of all suffixes w[o:] at once, from one sort of w.
-
-        Row i of the mask marks the sorted values that belong to suffix i; running
-        counts along a row locate its middle ranks, giving the same median as
-        np.median, and the masked absolute deviations sum to the cost.
-        """
-        order = np.argsort(w, kind="stable")
-        v = w[order]
-        member = order[None, :] >= offsets[:, None]
-        counts = np.cumsum(member, axis=1)
-        m = w.shape[0] - offsets
-        lo_rank = np.argmax(counts > ((m - 1) // 2)[:, None], axis=1)
-        hi_rank = np.argmax(counts > (m // 2)[:, None], axis=1)
-        med = (v[lo_rank] + v[hi_rank]) / 2
-        return np.where(member, np.abs(v[None, :] - med[:, None]), 0.0).sum(axis=1)
+        left = np.asarray(self.g.pos[s_idx], dtype=np.int64)
+        right = np.full_like(left, self.g.pos[k])
+        size = right - left
+        total = self.total[right] - self.total[left]
+        smaller = np.zeros(left.shape[0])
+        wanted = size // 2
+        for zeros, sums in self.levels:
+            zl, zr = zeros[left], zeros[right]
+            up = wanted >= zr - zl
+            smaller += (sums[right] - sums[left]) * up
+            wanted -= (zr - zl) * up
+            left = np.where(up, zeros[-1] + left - zl, zl)
+            right = np.where(up, zeros[-1] + right - zr, zr)
+        middle = self.last[left] * (size % 2)
+        return np.maximum(total - 2.0 * smaller - middle, 0.0)
 
 
 def kth_pairwise_sqdist(x: np.ndarray, k: int) -> float:
     """The k-th smallest (0-based) squared difference over pairs i < j of a 1-D sample.
 
-    Short samples list every pair.  Longer ones bisect on the difference with a
-    pair count from a sorted copy, so they need O(n) memory instead of the
-    n^2 / 2 distances (exact up to rounding of x + d).
+    Bisects on the difference with a pair count from a sorted copy, so it needs
+    O(n) memory instead of the n^2 / 2 distances (exact up to rounding of x + d).
     """
     xs = np.sort(np.asarray(x, dtype=np.float64))
     n = xs.shape[0]
-    if n <= EXACT_PAIRS_UP_TO:
-        iu = np.triu_indices(n, 1)
-        d = xs[iu[1]] - xs[iu[0]]
-        return float(np.partition(d, k)[k]) ** 2
     idx = np.arange(n)
 
     def count_le(d: float) -> int:
         return int((np.searchsorted(xs, xs + d, side="right") - idx - 1).sum())
 
-    lo, hi = 0.0, float(xs[-1] - xs[0])
+    # one rounding step more than the widest pair, so that it counts whatever x + d rounds to
+    lo, hi = 0.0, float(xs[-1] - xs[0] + 2 * np.spacing(np.abs(xs).max()))
     if count_le(lo) > k:
         return 0.0
     for _ in range(200):
@@ -267,9 +264,8 @@ def kth_pairwise_sqdist(x: np.ndarray, k: int) -> float:
         else:
             lo = mid
     # hi is the smallest representable difference with more than k pairs at or below it;
-    # snap to the actual pair difference nearest from below.
+    # the widest pair counted there is the one wanted.
     diffs = xs[np.minimum(np.searchsorted(xs, xs + hi, side="right") - 1, n - 1)] - xs
-    diffs = diffs[diffs <= hi]
     return float(diffs.max()) ** 2
 
 
