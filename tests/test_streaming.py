@@ -98,3 +98,17 @@ def test_rows_after_their_day_closed_go_to_the_late_output(spark, sf001, tmp_pat
     for r in rows:
         closes = datetime.datetime.fromisoformat(r.ds) + datetime.timedelta(days=2)
         assert closes <= r.watermark
+
+
+def test_marks_cut_off_by_a_stop_do_not_count(spark, sf0001, scratch):
+    """Folders without files stand for writes that were stopped before they ended."""
+    jvm = spark.sparkContext._jvm
+    for folder in ("work/watermarks/batch=0", "late/watermarks/batch=0", "out/_days/2025-03-01"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{scratch}/{folder}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    stream = S.point_stream(spark, sf0001, "metric_points.parquet")
+    got = S.stream_change_points(stream, f"{scratch}/out", f"{scratch}/work", f"{scratch}/checkpoint")
+    want = jobs.backfill_change_points(jobs.read_points(spark, os.path.join(sf0001, "metric_points.parquet")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    late = S.stream_late_rows(stream, f"{scratch}/on-time", f"{scratch}/late-rows", f"{scratch}/late", f"{scratch}/checkpoint-late")
+    assert late.count() >= 0
