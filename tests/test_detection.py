@@ -166,3 +166,36 @@ def test_breaks_do_not_depend_on_the_session_time_zone(spark):
                 out = detection.change_points(pts, model=model)
                 found.append(sorted(map(tuple, out.select("user_id", F.unix_micros("change_point_ts"), "cp_index").collect())))
     assert found[0] == found[1] == found[2] == found[3] and len(found[0]) == 2
+
+
+@pytest.fixture(scope="module")
+def searched(sf0001):
+    """Per series of at least 10 points: its values and the ends that the plain search finds."""
+    series = {(ds, user): g.value.to_numpy(float) for (user, ds), g in _valid_series(sf0001)}
+    return series, {key: search(list(x)) for key, x in series.items() if len(x) >= 10}
+
+
+def test_shift_sizes_and_the_largest(spark, sf0001, searched):
+    series, ends = searched
+    want = {}
+    for key, found in ends.items():
+        for a, b, c in zip([0, *found], found, found[1:]):
+            want[(*key, b)] = series[key][b:c].mean() - series[key][a:b].mean()
+    got = {(r.ds, r.user_id, r.cp_index): r["shift"] for r in detection.shift_sizes_report(spark, sf0001).collect()}
+    assert got.keys() == want.keys() and all(np.isclose(got[k], want[k], atol=1e-6) for k in want)
+    top = detection.top_shifts_report(spark, sf0001).orderBy("rank").collect()
+    sizes = sorted(map(abs, want.values()), reverse=True)[:100]
+    assert [r["rank"] for r in top] == list(range(1, len(sizes) + 1))
+    assert np.allclose([abs(r["shift"]) for r in top], sizes, atol=1e-6)
+
+
+def test_daily_counts_of_breaks(spark, sf0001, searched):
+    series, ends = searched
+    days = sorted({ds for ds, _ in series})
+    breaks = {ds: [len(found) - 1 for (day, _), found in ends.items() if day == ds] for ds in days}
+    got = sorted(map(tuple, detection.daily_break_summary_report(spark, sf0001).collect()))
+    assert got == [(ds, sum(day == ds for day, _ in series), len(k), sum(n > 0 for n in k), sum(k), max(k, default=0)) for ds, k in breaks.items()]
+    histogram = {(r.ds, r.k): r.series for r in detection.breaks_per_series_histogram_report(spark, sf0001).collect()}
+    assert histogram == {(ds, n): k.count(n) for ds, k in breaks.items() for n in set(k)}
+    ends_found = {(r.ds, r.user_id): list(r.ends) for r in detection.series_breakpoints_report(spark, sf0001).collect()}
+    assert ends_found == ends
