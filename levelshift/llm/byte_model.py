@@ -1,7 +1,7 @@
-"""Prediction by partial matching over bytes: counts of byte runs, and the model made from them.
+"""Prediction by partial matching over bytes: the runs of bytes in texts, and the model made from their counts.
 
 A byte is predicted from the longest run of up to four bytes before it that the
-model knows.  If the byte was never seen there, the model escapes to the next
+training texts hold.  If the byte was never seen there, the model escapes to the next
 shorter run, where the bytes seen after the longer one no longer count.  Below
 the empty run, all remaining bytes are equally likely.
 """
@@ -39,6 +39,21 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return code[real[ORDER:]], offsets + np.arange(texts + 1)
 
 
+def distinct_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs, each once in every few million, and where each of ``runs`` stands among them."""
+    found, place, many = [np.empty(0, np.uint64)], np.empty(len(runs), np.int64), 0
+    for low in range(0, len(runs), _PART):
+        part = runs[low : low + _PART]
+        packed = np.sort(part << np.uint64(24) | np.arange(len(part), dtype=np.uint64))
+        run = packed >> np.uint64(24)
+        new = np.ones(len(run), bool)
+        new[1:] = run[1:] != run[:-1]
+        place[low + (packed & np.uint64(0xFFFFFF)).astype(np.int64)] = np.cumsum(new) - 1 + many
+        found.append(run[new])
+        many += len(found[-1])
+    return np.concatenate(found), place
+
+
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(table, wanted), max(len(table) - 1, 0))
     return at, (table[at] == wanted) if len(table) else np.zeros(len(wanted), bool)
@@ -92,18 +107,3 @@ class ByteModel:
             open_, gone, gone_kinds = open_[~found], gone[~found], gone_kinds[~found]
         out[open_] -= np.log10(np.maximum(256 - gone_kinds, 1))
         return out
-
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text with its end."""
-        runs, first = byte_runs(data, offsets)
-        out = np.zeros(len(offsets) - 1)
-        owner = np.repeat(np.arange(len(out)), np.diff(first))
-        for low in range(0, len(runs), _PART):
-            part = runs[low : low + _PART]
-            packed = np.sort(part << np.uint64(24) | np.arange(len(part), dtype=np.uint64))
-            run, place = packed >> np.uint64(24), (packed & np.uint64(0xFFFFFF)).astype(np.int64)
-            new = np.ones(len(run), bool)
-            new[1:] = run[1:] != run[:-1]
-            chance = self.log10(run[new])[np.cumsum(new) - 1]
-            out += np.bincount(owner[low + place], chance, len(out))
-        return out
