@@ -282,74 +282,42 @@ def rbf_gamma(x: np.ndarray) -> float:
     return 1.0 / med if med > 0 else 1.0
 
 
+#: Frequencies of the kernel features, in standard deviations of the kernel's spectrum.
+FREQUENCIES = np.linspace(0.0, 5.0, 65)
+#: Values further than this from the median, in kernel widths, count as being there.
+FURTHEST = 37.0
+
+
 class _RbfCost:
-    """Gaussian-kernel cost m - sum_ij K_ij / m, with K_ij = exp(-clip(gamma d^2, 0.01, 100)).
+    """Gaussian-kernel cost m - sum_ij K_ij / m, with K_ij = exp(-gamma (x_i - x_j)^2).
 
-    Kernel sums of the live candidate segments are kept in arrays aligned with
-    the candidates and extended block by block as t advances, so each step
-    costs O(span of live candidates * jump) in vector operations.
+    The kernel is a weighted sum of cosines of x_i - x_j, so the sum over all
+    pairs of a segment follows from the sums of each cosine and sine over its
+    points.  These are held as prefix sums at grid points.  With the fixed
+    frequencies above, K_ij is right to within 1e-5.
     """
 
     def __init__(self, g: GridSeries):
         if g.values is None:
             raise ValueError("rbf cost needs the raw values")
-        self.g = g
-        self.x = g.values
-        self.gamma = rbf_gamma(self.x)
-        self._t = 0                                  # sums below cover points [s, _t)
-        self._starts = np.empty(0, dtype=np.int64)
-        self._sums = np.empty(0, dtype=np.float64)
-
-    def _k(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        d = (a[:, None] - b[None, :]) ** 2 * self.gamma
-        return np.exp(-np.clip(d, 1e-2, 1e2))
+        self.pos = g.pos
+        self.gamma = rbf_gamma(g.values)
+        x = np.clip((g.values - np.median(g.values)) * np.sqrt(2.0 * self.gamma), -FURTHEST, FURTHEST)
+        weight = np.exp(-0.5 * FREQUENCIES ** 2)
+        weight[1:] *= 2.0
+        scale = np.sqrt(weight / weight.sum())
+        self.sums = np.zeros((g.pos.shape[0], 2 * FREQUENCIES.shape[0]))
+        for low in range(0, g.pos.shape[0] - 1, 1024):
+            ends = g.pos[low:low + 1025]
+            angle = x[ends[0]:ends[-1], None] * FREQUENCIES
+            features = np.hstack([np.cos(angle) * scale, np.sin(angle) * scale])
+            self.sums[low + 1:low + ends.shape[0]] = np.add.reduceat(features, ends[:-1] - ends[0], axis=0)
+        np.cumsum(self.sums, axis=0, out=self.sums)
 
     def __call__(self, s_idx: np.ndarray, k: int) -> np.ndarray:
-        x = self.x
-        t = int(self.g.pos[k])
-        starts = np.asarray(self.g.pos[s_idx], dtype=np.int64)
-        at = np.searchsorted(self._starts, starts)
-        found = at < self._starts.shape[0]
-        found[found] = self._starts[at[found]] == starts[found]
-        sums = np.zeros(starts.shape[0])
-        sums[found] = self._sums[at[found]]
-        for i in np.flatnonzero(~found):
-            s = int(starts[i])
-            if s < self._t:
-                sums[i] = rbf_segment_cost_sum(x[s:self._t], self.gamma)
-        if t > self._t and starts.size:
-            lo = int(starts.min())
-            new = x[self._t:t]
-            kn = self._k(new, new)
-            np.fill_diagonal(kn, 1.0)
-            within = float(kn.sum())
-            old = x[lo:self._t]
-            if old.size:
-                cross = self._k(new, old).sum(axis=0)
-                suffix = np.append(np.cumsum(cross[::-1])[::-1], 0.0)   # sum over [i, _t)
-                extra = suffix[np.minimum(starts, self._t) - lo]
-            else:
-                extra = np.zeros(starts.shape[0])
-            sums = sums + 2.0 * extra + within
-            self._t = t
-        self._starts, self._sums = starts, sums
-        m = (t - starts).astype(np.float64)
-        return m - sums / m
-
-
-def rbf_segment_cost_sum(x: np.ndarray, gamma: float, block: int = 2048) -> float:
-    """sum_ij K_ij over one segment (diagonal included), in blocks to bound memory."""
-    m = x.shape[0]
-    tot = 0.0
-    for i in range(0, m, block):
-        a = x[i:i + block]
-        for j in range(0, m, block):
-            b = x[j:j + block]
-            kk = np.exp(-np.clip((a[:, None] - b[None, :]) ** 2 * gamma, 1e-2, 1e2))
-            if i == j:
-                np.fill_diagonal(kk, 1.0)
-            tot += float(kk.sum())
-    return tot
+        m = (self.pos[k] - self.pos[s_idx]).astype(np.float64)
+        inside = self.sums[k] - self.sums[s_idx]
+        return np.maximum(m - np.einsum("sf,sf->s", inside, inside) / m, 0.0)
 
 
 def make_cost(g: GridSeries, model: str):
@@ -467,23 +435,100 @@ def _mean_cost_search(g: GridSeries, penalty: float, model: str, min_size: int,
             live = tried + live[ntried:]
         if F[k] != inf and k < G:
             live.append(k)
-    if F[G] == inf:
+    return _trace(g, F, prev)
+
+
+def _optimal_search(g: GridSeries, penalty: float, min_size: int) -> list[int]:
+    """The true optimum for the l2 cost, as if every start were tried for every end.
+
+    A start that loses at t to a break there goes on losing to it at every end
+    that t itself can serve as a start, min_size points later.  Only from there
+    on is it left out, and only if it lost by more than any tie could span.
+    """
+    pos, cost = g.pos, _MeanCost(g, "l2")
+    G = pos.shape[0] - 1
+    tie = 4 * REL_TOL * (float(g.s2[G]) + penalty)
+    F = np.full(G + 1, np.inf)
+    F[0] = 0.0
+    prev = np.zeros(G + 1, dtype=np.int64)
+    live = np.zeros(1, dtype=np.int64)
+    until = np.full(G + 1, np.iinfo(np.int64).max)      # a start serves ends before this position
+    for k in range(1, G + 1):
+        t = pos[k]
+        live = live[until[live] > t]
+        tried = live[t - pos[live] >= min_size]
+        if tried.size:
+            base = F[tried] + cost(tried, k)
+            total = base + penalty
+            F[k] = total.min()
+            prev[k] = tried[int(np.argmax(~greater(total, F[k])))]
+            lost = tried[base - F[k] > tie]
+            until[lost] = np.minimum(until[lost], t + min_size)
+        if np.isfinite(F[k]) and k < G:
+            live = np.append(live, k)
+    return _trace(g, F, prev)
+
+
+def first_alert(g: GridSeries, penalty: float, jump: int = 5, min_size: int = 2,
+                min_points: int = 10) -> tuple[int, int] | None:
+    """The fewest first points in which the search finds a break, and the first break it finds there.
+
+    ``g`` has every position (a grid of 1); breaks lie on multiples of ``jump``.
+    What the search knows at a multiple of ``jump`` serves all longer beginnings
+    of the series, so each point costs one more step, not a new search.
+    """
+    cost = _MeanCost(g, "l2")
+    F = np.full(g.n + 1, np.inf)
+    F[0] = 0.0
+    prev = np.zeros(g.n + 1, dtype=np.int64)
+    live = np.zeros(1, dtype=np.int64)
+    for t in range(1, g.n + 1):
+        if t % jump and t < min_points:
+            continue
+        ready = t - live >= min_size
+        tried = live[ready]
+        if tried.size:
+            base = F[tried] + cost(tried, t)
+            total = base + penalty
+            best = total.min()
+            start = int(tried[int(np.argmax(~greater(total, best)))])
+            if start and t >= min_points:
+                while prev[start]:
+                    start = int(prev[start])
+                return t, start
+            if t % jump == 0:
+                F[t], prev[t] = best, start
+                live = np.concatenate([tried[~greater(base, best)], live[~ready]])
+        if t % jump == 0 and np.isfinite(F[t]):
+            live = np.append(live, t)
+    return None
+
+
+def _trace(g: GridSeries, F, prev) -> list[int]:
+    """Segment ends from the winning start of each end."""
+    k = g.pos.shape[0] - 1
+    if F[k] == np.inf:
         return [g.n]
     ends = []
-    k = G
     while k > 0:
-        ends.append(pos[k])
-        k = prev[k]
+        ends.append(int(g.pos[k]))
+        k = int(prev[k])
     return ends[::-1]
 
 
 def segment_ends(g: GridSeries, penalty: float, model: str = "l2", min_size: int = 2,
                  prune: bool = True, cost=None) -> list[int]:
-    """Segment ends b1 < ... < bk < n followed by n, from the penalised search."""
+    """Segment ends b1 < ... < bk < n followed by n, from the penalised search.
+
+    ``cost`` is the series' own ``make_cost(g, model)``, where it is at hand.
+    Without ``prune`` the result is the true optimum.
+    """
     G = g.pos.shape[0] - 1
     if G <= 0:
         return [g.n] if g.n > 0 else []
-    if cost is None and model in ("l2", "normal"):
+    if model == "l2" and not prune:
+        return _optimal_search(g, float(penalty), min_size)
+    if model in ("l2", "normal"):
         return _mean_cost_search(g, float(penalty), model, min_size, prune)
     cost = cost if cost is not None else make_cost(g, model)
     pos = g.pos
@@ -507,27 +552,13 @@ def segment_ends(g: GridSeries, penalty: float, model: str = "l2", min_size: int
             live = np.concatenate([tried, live[~ok]])
         if np.isfinite(F[k]) and k < G:
             live = np.append(live, k)
-    if not np.isfinite(F[G]):
-        return [g.n]
-    ends = []
-    k = G
-    while k > 0:
-        ends.append(int(pos[k]))
-        k = int(prev[k])
-    return ends[::-1]
+    return _trace(g, F, prev)
 
 
-def rbf_segment_cost(x: np.ndarray, gamma: float, block: int = 2048) -> float:
-    """m - sum_ij K_ij / m over one segment."""
-    m = x.shape[0]
-    return m - rbf_segment_cost_sum(x, gamma, block) / m
-
-
-def segments(g: GridSeries, ends: list[int], model: str = "l2"):
+def segments(g: GridSeries, ends: list[int], model: str = "l2", cost=None):
     """Per-segment rows (start, end, n, start_ts, end_ts, mean, sd, cost) for the given ends."""
     where = {int(p): i for i, p in enumerate(g.pos)}
-    cost = make_cost(g, model) if model in ("l2", "normal") else None
-    gamma = rbf_gamma(g.values) if model == "rbf" else None
+    cost = cost if cost is not None else make_cost(g, model)
     rows = []
     start = 0
     for e in ends:
@@ -537,13 +568,7 @@ def segments(g: GridSeries, ends: list[int], model: str = "l2"):
         d2 = g.s2[b] - g.s2[a]
         mean = g.x0 + d1 / m
         var = max(d2 / m - (d1 / m) ** 2, 0.0)
-        if cost is not None:
-            c = float(cost(np.array([a]), b)[0])
-        elif model == "l1":
-            seg = g.values[start:e]
-            c = float(np.abs(seg - np.median(seg)).sum())
-        else:
-            c = rbf_segment_cost(g.values[start:e], gamma)
+        c = float(cost(np.array([a]), b)[0])
         rows.append((start, e, m, int(g.ts_at[a]), int(g.ts_before[b]), float(mean),
                      float(np.sqrt(var)), c))
         start = e

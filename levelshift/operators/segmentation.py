@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from levelshift.operators.batches import groups, runs
-from levelshift.operators.pelt import SeriesAccumulator, from_blocks, needs_values, segment_ends, segments
+from levelshift.operators.pelt import SeriesAccumulator, first_alert, from_blocks, make_cost, needs_values, segment_ends, segments
 from levelshift.operators.positions import positions
 
 TIME = "_micros"
@@ -160,9 +160,10 @@ def segment_series(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *
     pens = [float(p) for p in penalties]
 
     def rows_of(g) -> Iterator[list]:
+        cost = make_cost(g, model)
         for pen in pens:
-            ends = segment_ends(g, pen, model=model, min_size=min_size, prune=prune)
-            for no, segment in enumerate(segments(g, ends, model), 1):
+            ends = segment_ends(g, pen, model=model, min_size=min_size, prune=prune, cost=cost)
+            for no, segment in enumerate(segments(g, ends, model, cost), 1):
                 yield [model, pen, g.n, no, *segment]
 
     found = map_series(points, keys, rows_of, SEGMENT_FIELDS, ts_col=ts_col, value_col=value_col, model=model,
@@ -180,6 +181,22 @@ def breaks_from_segments(segs: DataFrame, keys: Sequence[str] = ("user_id", "ds"
                     "model", "penalty"))
 
 
+def first_alerts(points: DataFrame, keys: Sequence[str] = ("user_id", "ds"), *, ts_col: str = "ts",
+                 value_col: str = "value", penalty: float = 10.0, jump: int = 5, min_size: int = 2,
+                 min_points: int = 10, partitions: int | None = None) -> DataFrame:
+    """Per series that ever alerts: points seen by then, time of the last one, first break and its time."""
+
+    def rows_of(g) -> Iterator[list]:
+        if found := first_alert(g, penalty, jump, min_size, min_points):
+            yield [found[0], int(g.ts_before[found[0]]), found[1], int(g.ts_before[found[1]])]
+
+    fields = [T.StructField("seen", T.IntegerType()), T.StructField("alert_ts", T.LongType()),
+              T.StructField("cp_index", T.IntegerType()), T.StructField("change_point_ts", T.LongType())]
+    found = map_series(points, keys, rows_of, fields, ts_col=ts_col, value_col=value_col, model="l2", jump=1,
+                       min_points=min_points, partitions=partitions)
+    return found.withColumns({c: F.timestamp_micros(c) for c in ("alert_ts", "change_point_ts")})
+
+
 def smallest_penalty_for_budget(points: DataFrame, ladder: Sequence[float], max_breaks: int,
                                 keys: Sequence[str] = ("user_id", "ds"), *, ts_col: str = "ts",
                                 value_col: str = "value", model: str = "l2", jump: int = 5,
@@ -193,8 +210,9 @@ def smallest_penalty_for_budget(points: DataFrame, ladder: Sequence[float], max_
     lad = [float(p) for p in ladder]
 
     def rows_of(g) -> Iterator[list]:
+        cost = make_cost(g, model)
         for p in lad:
-            breaks = len(segment_ends(g, p, model=model, min_size=min_size)) - 1
+            breaks = len(segment_ends(g, p, model=model, min_size=min_size, cost=cost)) - 1
             if breaks <= max_breaks:
                 yield [p, breaks]
                 return

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levelshift.functions.validity import day_of, valid_point
-from levelshift.operators.segmentation import breaks_from_segments, segment_series
+from levelshift.operators.segmentation import breaks_from_segments, first_alerts, segment_series
 from levelshift.sources.tables import metric_points
 
 SERIES = ("user_id", "ds")
@@ -153,6 +153,45 @@ def top_shifts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_shifts(metric_points(spark, tables_dir))
 
 
+def shared_shift_hours(points: DataFrame, penalty: float = 10.0, min_points: int = 10) -> DataFrame:
+    """Per clock hour, how many of the users reporting in it shift level, and which way.
+
+    Many users shifting in one hour point to a common cause.  A user counts once
+    in each column, and in both ``up`` and ``down`` if levels moved both ways.
+    Only series long enough to be examined count.
+    """
+    hour = F.date_trunc("hour", "ts").alias("hour")
+    hourly = usable_points(points).groupBy("user_id", "ds", hour).agg(F.count(F.lit(1)).alias("n"))
+    length = F.sum("n").over(Window.partitionBy("user_id", "ds"))
+    active = hourly.withColumn("length", length).where(F.col("length") >= min_points)
+    shifts = shift_sizes(points, penalty).select(
+        F.date_trunc("hour", "change_point_ts").alias("hour"), "user_id", F.lit(True).alias("shifted"),
+        (F.col("shift") > 0).alias("up"), (F.col("shift") < 0).alias("down"))
+    marks = ["shifted", "up", "down"]
+    users = (active.select("hour", "user_id", *[F.lit(False).alias(m) for m in marks]).unionByName(shifts)
+             .groupBy("hour", "user_id").agg(*[F.bool_or(m).alias(m) for m in marks]))
+    counts = users.groupBy("hour").agg(F.count(F.lit(1)).alias("active"), *[F.count_if(m).alias(m) for m in marks])
+    return counts.withColumn("share", F.col("shifted") / F.col("active"))
+
+
+def shared_shift_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shared_shift_hours(metric_points(spark, tables_dir))
+
+
+def first_shift_alerts(points: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """Per series, the earliest point at which detection on what had arrived by then reports a shift.
+
+    Later points do not change an alert, so detection over the whole series may
+    no longer show the break.  Series that never alert have no row.
+    """
+    alerts = first_alerts(usable_points(points), penalty=penalty)
+    return alerts.select("ds", "user_id", "seen", "alert_ts", "cp_index", "change_point_ts")
+
+
+def first_shift_alerts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_shift_alerts(metric_points(spark, tables_dir))
+
+
 def per_series_breaks(segs: DataFrame) -> DataFrame:
     """Break count per examined series (segments minus one)."""
     return segs.groupBy("ds", "user_id").agg((F.count("*") - 1).cast("int").alias("k"))

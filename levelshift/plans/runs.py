@@ -1,11 +1,12 @@
-"""Reports over the scheduler's task_runs records."""
+"""Reports over the scheduler's task_runs records, and their check against the stored breaks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelshift.sources.tables import task_runs
+from levelshift.session import table_path
+from levelshift.sources.tables import breaks_archive, task_runs
 
 DAILY_DAG = "change_point_daily"
 DETECT_TASK = "detect_change_points"
@@ -71,6 +72,35 @@ def run_parameters_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_parameters(task_runs(spark, tables_dir))
 
 
+def detection_run_audit(runs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per day, whether all stored breaks carry the settings of the day's latest successful detection run.
+
+    ``status`` is no_run (the day has no successful run), empty (nothing
+    stored), stale (some stored breaks have other settings) or ok.  Rows
+    appended twice to the archive count once.
+    """
+    detection = runs.where((F.col("dag_id") == DAILY_DAG) & (F.col("task_id") == DETECT_TASK))
+    settings = F.struct("run_id", F.coalesce("penalty", F.lit(10.0)).alias("penalty"),
+                        F.coalesce("model", F.lit("l2")).alias("model"))
+    latest = run_parameters(detection.where("state = 'success'")).groupBy("ds").agg(F.max(settings).alias("run"))
+    kinds = archive.distinct().groupBy("ds", "penalty", "model").agg(F.count(F.lit(1)).alias("n"))
+    alike = (F.col("penalty") == F.col("run.penalty")) & (F.col("model") == F.col("run.model"))
+    stored = (kinds.join(latest, "ds", "left").groupBy("ds")
+              .agg(F.sum("n").alias("stored"), F.sum(F.when(alike, F.col("n")).otherwise(0)).alias("matching")))
+    days = detection.select("ds").union(archive.select("ds")).distinct()
+    status = (F.when(F.col("run_id").isNull(), "no_run").when(F.col("stored") == 0, "empty")
+              .when(F.col("matching") < F.col("stored"), "stale").otherwise("ok"))
+    return (days.join(latest, "ds", "left").join(stored, "ds", "left")
+            .select("ds", "run.run_id", "run.penalty", "run.model", F.coalesce("stored", F.lit(0)).alias("stored"),
+                    F.coalesce("matching", F.lit(0)).alias("matching"))
+            .withColumn("status", status))
+
+
+def detection_run_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return detection_run_audit(task_runs(spark, tables_dir),
+                               breaks_archive(spark, table_path(tables_dir, "breaks_archive")))
+
+
 # Plain SQL (DuckDB dialect) stating what the reports above return.
 
 RUN_LATEST_STATE_SQL = """
@@ -95,3 +125,21 @@ SELECT dag_id, task_id, count(*) AS tries,
        max(epoch(end_ts) - epoch(start_ts)) AS max_seconds
 FROM task_runs GROUP BY dag_id, task_id
 """
+
+DETECTION_RUN_AUDIT_SQL = """
+WITH d AS (SELECT * FROM task_runs WHERE dag_id = 'change_point_daily' AND task_id = 'detect_change_points'),
+     r AS (SELECT ds, max(run_id) AS run_id FROM d WHERE state = 'success' GROUP BY ds),
+     p AS (SELECT r.ds, r.run_id,
+                  CASE WHEN json_type(conf, '$.penalty') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                       THEN CAST(conf ->> '$.penalty' AS DOUBLE) ELSE 10.0 END AS penalty,
+                  CASE WHEN json_type(conf, '$.model') = 'VARCHAR' THEN conf ->> '$.model' ELSE 'l2' END AS model
+           FROM r JOIN d USING (run_id)),
+     a AS (SELECT DISTINCT * FROM breaks_archive),
+     s AS (SELECT a.ds, count(*) AS stored, count(*) FILTER (WHERE a.penalty = p.penalty AND a.model = p.model) AS matching
+           FROM a LEFT JOIN p USING (ds) GROUP BY a.ds),
+     k AS (SELECT ds FROM d UNION SELECT ds FROM a)
+SELECT k.ds, p.run_id, p.penalty, p.model, coalesce(stored, 0) AS stored, coalesce(matching, 0) AS matching,
+       CASE WHEN p.run_id IS NULL THEN 'no_run' WHEN coalesce(stored, 0) = 0 THEN 'empty'
+            WHEN matching < stored THEN 'stale' ELSE 'ok' END AS status
+FROM k LEFT JOIN p USING (ds) LEFT JOIN s USING (ds)
+"""

@@ -116,6 +116,7 @@ class _DayDetector:
         self.lateness_hours = lateness_hours
 
     def staged(self) -> DataFrame:
+        """All rows so far, in folders by day, so that detecting a day reads only that day."""
         return (self.spark.read.schema(schemas.EVENTS_SCHEMA)
                 .option("basePath", self.staging).parquet(self.staging).select(*EVENT_COLUMNS))
 
@@ -139,7 +140,7 @@ class _DayDetector:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(valid_point() & well_formed_day("ds")).select(*EVENT_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{self.staging}/batch={batch_id}")
+        rows.write.mode("overwrite").partitionBy("ds").parquet(f"{self.staging}/batch={batch_id}")
         stats = rows.agg(F.max("ts").alias("max_ts"),
                          F.collect_set("ds").alias("days")).first()
         self.spark.createDataFrame([(batch_id, stats.max_ts)], "batch_id long, max_ts timestamp").write.mode(

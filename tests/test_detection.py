@@ -199,3 +199,39 @@ def test_daily_counts_of_breaks(spark, sf0001, searched):
     assert histogram == {(ds, n): k.count(n) for ds, k in breaks.items() for n in set(k)}
     ends_found = {(r.ds, r.user_id): list(r.ends) for r in detection.series_breakpoints_report(spark, sf0001).collect()}
     assert ends_found == ends
+
+
+def test_hours_in_which_users_shift_together(spark, sf0001, searched):
+    series, ends = searched
+    users = {}
+    for (user, ds), g in _valid_series(sf0001):
+        if len(g) < 10:
+            continue
+        hours, found = g.ts.dt.floor("h").tolist(), ends[ds, user]
+        for hour in hours:
+            users.setdefault(hour, {}).setdefault(user, set())
+        x = series[ds, user]
+        for a, b, c in zip([0, *found], found, found[1:]):
+            users[hours[b - 1]][user].add("up" if x[b:c].mean() > x[a:b].mean() else "down")
+    want = {hour: (len(of), sum(map(bool, of.values())), *(sum(way in ways for ways in of.values()) for way in ("up", "down")))
+            for hour, of in users.items()}
+    got = detection.shared_shift_hours_report(spark, sf0001).toPandas()
+    assert {r.hour: (r.active, r.shifted, r.up, r.down) for r in got.itertuples()} == want
+    assert np.allclose(got["share"], got.shifted / got.active)
+
+
+def test_alerts_cover_all_series_with_breaks(spark, sf0001, searched):
+    series, ends = searched
+    alerts = {(r.ds, r.user_id): r for r in detection.first_shift_alerts_report(spark, sf0001).collect()}
+    assert {key for key, found in ends.items() if len(found) > 1} <= alerts.keys() <= series.keys()
+    times = {(ds, user): g.ts.tolist() for (user, ds), g in _valid_series(sf0001)}
+    for key, r in alerts.items():
+        x = list(series[key])
+        assert search(x[:r.seen])[0] == r.cp_index < r.seen
+        assert r.seen == 10 or search(x[:r.seen - 1]) == [r.seen - 1]
+        assert (r.alert_ts, r.change_point_ts) == (times[key][r.seen - 1], times[key][r.cp_index - 1])
+
+
+def test_series_breakpoints(spark, sf0001, searched):
+    got = {(r.ds, r.user_id): (r.n_points, r.ends) for r in detection.series_breakpoints_report(spark, sf0001).collect()}
+    assert got == {key: (found[-1], found) for key, found in searched[1].items()}

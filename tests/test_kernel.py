@@ -106,19 +106,29 @@ def test_vector_mode_matches_scalar_mode(values, jump, penalty, vector_from):
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.floats(-20, 20), min_size=12, max_size=60))
-def test_rbf_incremental_sums_equal_direct_sums(values):
-    from levelshift.operators.pelt import make_cost, rbf_segment_cost
+def test_rbf_costs_equal_sums_over_all_pairs(values):
+    from levelshift.operators.pelt import make_cost
 
     x = np.array(values, dtype=float)
     g = accumulate(x, keep_values=True)
     cost = make_cost(g, "rbf")
-    live = np.array([0])
+    near = np.clip((x - np.median(x)) * np.sqrt(cost.gamma), -26, 26)
+    kernel = np.exp(-(near[:, None] - near) ** 2)
     for k in range(1, g.pos.shape[0]):
-        tried = live[(g.pos[k] - g.pos[live]) >= 2]
-        got = cost(tried, k)
-        want = [rbf_segment_cost(x[g.pos[s]:g.pos[k]], cost.gamma) for s in tried]
-        assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
-        live = np.append(live[::2], k)      # drop some starts, as pruning would
+        spans = [slice(s, g.pos[k]) for s in g.pos[:k]]
+        want = [s.stop - s.start - kernel[s, s].sum() / (s.stop - s.start) for s in spans]
+        assert np.allclose(cost(np.arange(k), k), want, atol=1e-3)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.integers(0, 10_000), st.sampled_from([1, 5]), st.sampled_from([0.5, 10.0]), st.sampled_from([2, 7]))
+def test_optimum_of_longer_series(seed, jump, penalty, min_size):
+    """Levels that rise and fall, so that starts lose early and often."""
+    rng = np.random.default_rng(seed)
+    levels = np.repeat(rng.integers(0, 6, 12), rng.integers(3, 20, 12))
+    values = levels + rng.choice([0.0, 0.5, -0.5], levels.shape[0])
+    got = segment_ends(accumulate(values, jump=jump), penalty, min_size=min_size, prune=False)
+    assert got == search(values, penalty, jump=jump, min_size=min_size, prune=False)
 
 
 @settings(max_examples=80, deadline=None)
@@ -129,3 +139,13 @@ def test_l1_all_suffixes_at_once_match_plain_search(values, jump, penalty):
     got = segment_ends(accumulate(np.array(values, dtype=float), jump=jump, keep_values=True),
                        penalty, model="l1")
     assert got == search(values, penalty, jump=jump, model="l1")
+
+
+@settings(max_examples=80, deadline=None)
+@given(series, st.sampled_from([1.0, 10.0, 50.0]))
+def test_first_alert_is_the_shortest_beginning_with_a_break(values, penalty):
+    from levelshift.operators.pelt import first_alert
+
+    found = ((t, search(values[:t], penalty)) for t in range(10, len(values) + 1))
+    want = next(((t, ends[0]) for t, ends in found if len(ends) > 1), None)
+    assert first_alert(accumulate(np.array(values, dtype=float), jump=1), penalty) == want

@@ -22,6 +22,7 @@ CASES = {
     "run_latest_state": (runs.run_latest_state_report, runs.RUN_LATEST_STATE_SQL),
     "days_to_rerun": (runs.days_to_rerun_report, runs.DAYS_TO_RERUN_SQL),
     "run_duration_stats": (runs.run_duration_stats_report, runs.RUN_DURATION_STATS_SQL),
+    "detection_run_audit": (runs.detection_run_audit_report, runs.DETECTION_RUN_AUDIT_SQL),
     "validate_gen_settings": (synthetic.validate_gen_settings_report, synthetic.VALIDATE_GEN_SETTINGS_SQL),
 }
 
@@ -33,8 +34,10 @@ def test_query_matches_sql(spark, data_root, name, folder):
 
     tables = os.path.join(data_root, folder)
     fn, sql = CASES[name]
-    got = fn(spark, tables).toPandas()
-    want = duck(tables, sql)
+    result = fn(spark, tables)
+    whole = {name: "Int64" for name, kind in result.dtypes if kind == "bigint"}      # keeps NULL apart from NaN
+    got = result.toPandas().astype(whole)
+    want = duck(tables, sql).astype(whole)
     assert list(got.columns) == list(want.columns)
     ok, why = same_multiset(got, want, rel=1e-6 if name == "value_profile" else 1e-9)
     assert ok, why
