@@ -112,6 +112,19 @@ def test_quarantine_and_latest(spark, data_root, folder):
     assert _norm(got_latest) == _norm(list(latest.values()))
 
 
+@pytest.mark.parametrize("kind", ["customers", "orders"])
+def test_ingest_stores_every_line_once(spark, data_root, scratch, kind):
+    tables = os.path.join(data_root, "odd")
+    report, expected = {"customers": (O.csv_customers_to_parquet_report, expected_customers),
+                        "orders": (O.csv_orders_to_parquet_report, expected_orders)}[kind]
+    rows = expected(tables)
+    needed = 1 if kind == "customers" else 4
+    good = [(*r[:4], r[5], r[6]) for r in rows if r[4] == 4 and None not in r[:needed]]
+    stored = report(spark, tables, f"{scratch}/good", f"{scratch}/bad")
+    assert _norm([tuple(r) for r in stored.collect()]) == _norm(good)
+    assert spark.read.parquet(f"{scratch}/bad").count() == len(rows) - len(good)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_order_reports(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
