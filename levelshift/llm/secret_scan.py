@@ -45,9 +45,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+_LINE_END = r"(?:\r?\n|(?:\\r)?\\n)"
+_KEY_ATTRIBUTES = rf"(?:{_LINE_END}[A-Za-z0-9-]+:[^\n\\]*)+(?:{_LINE_END})?"
+#: A whole line of base64, in quotes or a comment perhaps, or a long run of it anywhere.
+_KEY_LINE = rf"""{_LINE_END}[^\S\n]*+[>#*"']*+[^\S\n]*+[A-Za-z0-9+/]+=*[^\S\n]*+["',;+]*+[^\S\n]*+(?={_LINE_END}|\Z)|(?:\\[nr]|[^A-Za-z0-9/\\-])*[A-Za-z0-9+/]{{16,}}=*"""
+#: A key reaches to its END line, unless another key or a sentence comes first; without one, as far as its lines do.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN |(?:[A-Za-z]{1,15}[,.]?\x20){5})[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_KEY_ATTRIBUTES})?(?:{_KEY_LINE})*(?:(?<=[A-Za-z0-9+/]{{16}})\x20[A-Za-z0-9+/]+=*)?)"
+)
 #: Published formats of access tokens and keys.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
