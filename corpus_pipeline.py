@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing.pack(packing.token_pieces(docs, read_vocabulary()))
+    """The tokens of every piece of every document, ``ids``, and their place in sequences of 4096 tokens."""
+    return packing.pack(packing.token_pieces(docs, read_vocabulary(), with_ids=True))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import os
 
+import pyarrow as pa
+
 import corpus_pipeline
+from levelshift.llm.word_tokens import read_vocabulary, word_tokens
 
 
 def test_stages(spark, sf001):
@@ -20,3 +23,12 @@ def test_stages(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.select("doc_id").distinct().count() == seen[-1][2]
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
+
+
+def test_packed_rows_hold_the_tokens(spark):
+    texts = {1: "one two three", 2: None, 3: "word " * 5000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect()
+    for doc, text in texts.items():
+        ids = [i for row in packed if row.doc_id == doc for i in row.ids]
+        assert ids == [*word_tokens(read_vocabulary()).of_texts(pa.array([text], pa.string()))[0].tolist(), 1]
