@@ -5,8 +5,13 @@ near ones and prunes links that a detour through a closer neighbour replaces.
 A vector's links from all its clusters are united.  Every vector is then
 searched for: greedily from the cluster's medoid, and from its own place,
 spreading over all neighbours in range.  Pairs are verified in double
-precision.  A sample of vectors is compared with all others; if too many of
-their links were missed, the clusters overlap more and the search is repeated.
+precision.
+
+Near vectors are found only where they share a cluster.  How much the clusters
+must overlap for that is measured before the search on made-up pairs that are
+just near enough, so it does not depend on how many near vectors a table has.
+After it, a sample of vectors is compared with all others; if too many of their
+links were missed, the clusters overlap more and the search is repeated.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ CLUSTER = 2_000
 MOST_CLUSTERS = 4_096
 SAMPLE = 20_000
 AUDITED = 200
+#: Made-up pairs by which the overlap of clusters is chosen.
+PAIRS = 1_000
 NEAR = 48
 LINKS = 16
 DETOUR = 1.2
@@ -45,6 +52,22 @@ def spherical_centres(vectors: np.ndarray, many: int, turns: int = 8) -> np.ndar
     return centres
 
 
+def barely_near(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector another at exactly ``cosine``, off in a random direction in which the vectors differ."""
+    rng = np.random.default_rng(13)
+    away = rng.normal(size=(len(vectors), len(vectors))) @ (vectors - vectors.mean(0))
+    away -= np.einsum("nd,nd->n", away, vectors)[:, None] * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * away
+
+
+def overlap_needed(vectors: np.ndarray, others: np.ndarray, centres: np.ndarray, recall: float) -> int:
+    """To how many nearest centres vectors must be dealt for a share ``recall`` of the pairs to meet at one."""
+    first, second = (np.argsort(np.argsort(-(v @ centres.T), 1, kind="stable"), 1) for v in (vectors, others))
+    meet = np.sort(np.maximum(first, second).min(1)) + 1
+    return int(meet[int(np.ceil(recall * len(meet))) - 1])
+
+
 def pruned_links(vectors: np.ndarray) -> np.ndarray:
     """Up to LINKS neighbours of each unit vector, -1 where there are fewer.
 
@@ -129,7 +152,8 @@ def near_vectors(rows: DataFrame, cosine: float = COSINE, recall: float = RECALL
 
     overlap = 2
     while True:
-        found, clusters = _search(alike, length["count"] if length else 0, overlap, cosine)
+        centres, clusters, overlap = _centres(alike, length["count"] if length else 0, overlap, cosine, recall)
+        found = _search(alike, centres, overlap, cosine)
         if clusters <= overlap or _recall(alike, found, cosine) >= recall:
             break
         overlap += 1
@@ -148,14 +172,31 @@ def _unit(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _search(distinct: DataFrame, count: int, overlap: int, cosine: float) -> tuple[DataFrame, int]:
-    """Links of each vector by cluster: id, links and the least id it reaches there; and the number of clusters.
+def _centres(distinct: DataFrame, count: int, overlap: int, cosine: float, recall: float) -> tuple[np.ndarray, int, int]:
+    """Centres of the clusters, how many were asked for, and the overlap that they need, ``overlap`` at least.
+
+    The pairs are made from vectors that the centres were not fitted to, if there are enough.
+    """
+    sample = distinct.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE + PAIRS).toPandas()["vector"]
+    if not len(sample):
+        return np.zeros((1, 1)), 1, overlap
+    vectors = _unit(pa.array(sample.tolist()), len(sample))
+    asked = vectors[-PAIRS:]
+    others = barely_near(asked, cosine)
+    while True:
+        many = min(MOST_CLUSTERS, -(-count * overlap // CLUSTER)) or 1
+        centres = spherical_centres(vectors[:SAMPLE], many)
+        needed = overlap_needed(asked, others, centres, recall)
+        if needed <= overlap:
+            return centres, many, overlap
+        overlap = needed
+
+
+def _search(distinct: DataFrame, centres: np.ndarray, overlap: int, cosine: float) -> DataFrame:
+    """Links of each vector by cluster: id, links and the least id it reaches there.
 
     A pair is counted in the first cluster that both belong to.
     """
-    many = min(MOST_CLUSTERS, -(-count * overlap // CLUSTER)) or 1
-    sample = distinct.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toPandas()["vector"]
-    centres = spherical_centres(_unit(pa.array(sample.tolist()), len(sample)), many) if len(sample) else np.zeros((1, 1))
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
 
     def deal(batch: pa.RecordBatch) -> dict:
@@ -204,8 +245,7 @@ def _search(distinct: DataFrame, count: int, overlap: int, cosine: float) -> tup
         linked |= links > 0
         return {"id": ids[linked], "links": links[linked], "least": least[linked]}
 
-    found = map_groups(members.join(graph, "id"), ["cluster"], search, "id long, links long, least long").checkpoint()
-    return found, many
+    return map_groups(members.join(graph, "id"), ["cluster"], search, "id long, links long, least long").checkpoint()
 
 
 def _local_links(ids: np.ndarray, owner: np.ndarray, target: np.ndarray) -> np.ndarray:

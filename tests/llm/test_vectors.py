@@ -31,6 +31,21 @@ def test_links_equal_all_pairs(spark, monkeypatch, cluster):
     assert all((got[1000 + i].n_links, got[1000 + i].component_id) == (0, 1000 + i) for i in range(len(odd)))
 
 
+def test_rare_pairs_are_found(spark, monkeypatch):
+    """Pairs so rare that comparing a few vectors with all others meets none of them."""
+    monkeypatch.setattr(vector_graph, "CLUSTER", 40)
+    monkeypatch.setattr(vector_graph, "AUDITED", 1)
+    monkeypatch.setattr(vector_graph, "SAMPLE", 600)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[:200] = vectors[200:400] + rng.normal(scale=0.3, size=(200, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = np.flatnonzero(np.einsum("nd,nd->n", unit[:200], unit[200:400]) >= 0.951)
+    made = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+    got = {r.vec_id: r.component_id for r in vector_graph.near_vectors(made).collect()}
+    assert np.mean([got[i + 200] == i for i in near.tolist()]) >= 0.98 and len(near) > 100
+
+
 def test_no_vectors(spark):
     assert vector_graph.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
