@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from levelshift.llm.batches import documents, map_rows, slices
+from levelshift.llm.batches import documents, map_rows, slices, stored
 from levelshift.llm.groups import binary_rows, map_groups
 from levelshift.llm.words import text_bytes
 from levelshift.session import work_path
@@ -78,7 +78,10 @@ def _by_group(group: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
-    """Rows slice, lang, word, n and at: where each word of a language stands in each slice."""
+    """Rows slice, lang, word, n and at: how often and where each word of a language stands in each slice.
+
+    The empty word counts all words of the language, and stands nowhere.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(slices(batches, SLICE)):
@@ -92,10 +95,14 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
         word, lang = words.dictionary_encode(), batch.column("lang").dictionary_encode()
         spoken = lang.indices.to_numpy()[text].astype(np.int64)
         row, count, at = _by_group(spoken * len(word.dictionary) + word.indices.to_numpy(), position)
+        all_words = np.bincount(spoken)
+        present = np.flatnonzero(all_words)
         return {
-            "slice": np.full(len(row), batch.column("slice")[0].as_py()),
-            "lang": lang.dictionary.take(pa.array(spoken[row])),
-            "word": words.take(pa.array(row)).cast(pa.string()), "n": count, "at": at,
+            "slice": np.full(len(row) + len(present), batch.column("slice")[0].as_py()),
+            "lang": lang.dictionary.take(pa.array(np.append(spoken[row], present))),
+            "word": pa.concat_arrays([words.take(pa.array(row)).cast(pa.string()), pa.array([""] * len(present), pa.string())]),
+            "n": np.append(count, all_words[present]),
+            "at": pa.concat_arrays([at, pa.array([b""] * len(present), pa.binary())]),
         }
 
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
@@ -128,14 +135,14 @@ def extend(occurrences: DataFrame) -> DataFrame:
     return map_groups(occurrences, ["slice"], join, "slice long, head long, tail long, n long, at binary")
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _frequent(occurrences: DataFrame, keys: list[str], least: int) -> DataFrame:
-    counts = occurrences.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    return counts.withColumn("id", F.monotonically_increasing_id())
+    """Occurrences of the groups that the corpus holds ``least`` times or more: slice, the group's new id, and at.
+
+    One row of each group also has ``phrase``: its keys and how often it occurs, ``a``.
+    """
+    group = Window.partitionBy(*keys)
+    counted = occurrences.withColumn("row", F.monotonically_increasing_id()).withColumns({"a": F.sum("n").over(group), "id": F.min("row").over(group)})
+    return counted.where(F.col("a") >= least).select("slice", "id", "at", F.when(F.col("row") == F.col("id"), F.struct(*keys, "a")).alias("phrase"))
 
 
 def _weakest_cut(words: int) -> Column:
@@ -166,23 +173,20 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     count each time.  Equal scores are ordered by ``a`` and then by phrase.
     """
     folder = work_path(docs.sparkSession, "collocations", unique=True)
-    found = _stored(word_occurrences(docs), f"{folder}/occurrences-1")
-    total = found.groupBy("lang").agg(F.sum("n").alias("n"))
-    level = _frequent(found, ["lang", "word"], least).select("id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("a").alias("heads"), F.array("a").alias("tails"))
-    level = _stored(level, f"{folder}/phrases-1")
-    occurrences = found.join(level.select("id", "lang", F.col("phrase").alias("word")), ["lang", "word"])
+    occurrences = stored(_frequent(word_occurrences(docs), ["lang", "word"], least), f"{folder}/occurrences-1")
+    words = occurrences.where("phrase is not null").select("id", "phrase.*")
+    total = words.where("word = ''").select("lang", F.col("a").alias("n"))
+    level = words.where("word != ''").select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("a").alias("heads"), F.array("a").alias("tails"))
     levels = []
-    for words in range(2, longest + 1):
-        found = _stored(extend(occurrences.select("slice", "id", "at")), f"{folder}/occurrences-{words}")
-        frequent = _stored(_frequent(found, ["head", "tail"], least), f"{folder}/pairs-{words}")
+    for size in range(2, longest + 1):
+        occurrences = stored(_frequent(extend(occurrences.select("slice", "id", "at")), ["head", "tail"], least), f"{folder}/occurrences-{size}")
         head = level.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), "heads")
         tail = level.select(F.col("id").alias("tail"), "last", "tails")
-        longer = frequent.join(head, "head").join(tail, "tail").select(
+        longer = occurrences.where("phrase is not null").select("id", "phrase.*").join(head, "head").join(tail, "tail").select(
             "id", "lang", "a", "head", "tail", F.concat_ws(" ", "start", "last").alias("phrase"), "last",
             F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"))
-        level = _stored(longer, f"{folder}/phrases-{words}")
+        level = stored(longer, f"{folder}/phrases-{size}")
         levels.append(level)
-        occurrences = found.join(frequent.select("head", "tail", "id"), ["head", "tail"])
 
     candidates = []
     for words, phrases in enumerate(levels, 2):

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelshift.llm.batches import documents, map_rows, slices
+from levelshift.llm.batches import documents, map_rows, slices, stored
 from levelshift.llm.groups import map_groups
 from levelshift.llm.words import hash_ranges, mix, text_bytes
 from levelshift.session import work_path
@@ -214,14 +214,10 @@ def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST, least: int
     spark = docs.sparkSession
     folder = work_path(spark, "line-dedup", unique=True)
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    held = stored(sliced(docs), "slices")
-    lines = stored(distinct_lines(held, shortest), "lines")
+    held = stored(sliced(docs), f"{folder}/slices")
+    lines = stored(distinct_lines(held, shortest), f"{folder}/lines")
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // SHARD))
-    index = stored(line_index(lines, shards), "index")
+    index = stored(line_index(lines, shards), f"{folder}/index")
     common = look_up(lines, index, shards, least).groupBy("slice").agg(F.collect_list(F.struct("code", "last")).alias("common"))
 
     def clean(batch: pa.RecordBatch) -> dict:
