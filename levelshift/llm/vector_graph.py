@@ -7,11 +7,15 @@ searched for: greedily from the cluster's medoid, and from its own place,
 spreading over all neighbours in range.  Pairs are verified in double
 precision.
 
+Within a cluster, vectors that the search joins into one group are then all
+compared with each other, so that a link counts for both of its ends.
+
 Near vectors are found only where they share a cluster.  How much the clusters
 must overlap for that is measured before the search on made-up pairs that are
 just near enough, so it does not depend on how many near vectors a table has.
 After it, a sample of vectors is compared with all others; if too many of their
-links were missed, the clusters overlap more and the search is repeated.
+links were missed, the clusters overlap more and the search is repeated.  Where
+the sample has no links at all, that check says nothing.
 """
 
 from __future__ import annotations
@@ -39,12 +43,25 @@ DETOUR = 1.2
 #: Numbers in the largest array that a search of several vectors makes.
 HELD = 2_000_000
 
+LINKED = "id long, links long, least long"
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray, many: int) -> np.ndarray:
+    """The ``many`` centres nearest to each unit vector, in order of their numbers."""
+    many = min(many, len(centres))
+    out = np.empty((len(vectors), many), np.int64)
+    step = max(1, HELD // len(centres))
+    for low in range(0, len(vectors), step):
+        away = -(vectors[low : low + step] @ centres.T)
+        out[low : low + step] = np.argpartition(away, many - 1, 1)[:, :many]
+    return np.sort(out, 1)
+
 
 def spherical_centres(vectors: np.ndarray, many: int, turns: int = 8) -> np.ndarray:
     """Centres of direction clusters of unit vectors, by k-means."""
     centres = vectors[np.random.default_rng(11).permutation(len(vectors))[:many]]
     for _ in range(turns):
-        nearest = (vectors @ centres.T).argmax(1)
+        nearest = nearest_centres(vectors, centres, 1)[:, 0]
         total = np.zeros_like(centres)
         np.add.at(total, nearest, vectors)
         size = np.linalg.norm(total, axis=1, keepdims=True)
@@ -132,14 +149,25 @@ def in_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, cosine
     return found
 
 
+def unite(group: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Join the groups of each two linked rows; a row's group is the number of its first row."""
+    while len(first):
+        one, other = group[first], group[second]
+        apart = one != other
+        first, second, one, other = first[apart], second[apart], one[apart], other[apart]
+        np.minimum.at(group, np.maximum(one, other), np.minimum(one, other))
+        while (group[group] != group).any():
+            group[:] = group[group]
+
+
 def near_vectors(rows: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``.
 
     ``rows`` has vec_id and embedding.  Returns vec_id, n_links (other rows
     linked to it) and component_id (the smallest vec_id that it reaches).  Equal
     vectors are searched for once.  Vectors that are null, zero, or hold null or
-    non-finite numbers link with nothing, nor do rows without a vec_id; vectors
-    whose length is not the most common one link only with their equals.
+    non-finite numbers link with nothing, nor do rows without a vec_id.  Vectors
+    of different lengths are not linked; each length is searched on its own.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -147,16 +175,10 @@ def near_vectors(rows: DataFrame, cosine: float = COSINE, recall: float = RECALL
     content = F.when(usable, F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64("embedding", F.lit(1)).alias("b")))
     known = rows.select("vec_id", "embedding", content.alias("content"))
     distinct = known.where("content is not null").groupBy("content").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").cast("array<double>").alias("vector")).checkpoint()
-    length = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alike = distinct.where(F.size("vector") == (length["size"] if length else 0))
-
-    overlap = 2
-    while True:
-        centres, clusters, overlap = _centres(alike, length["count"] if length else 0, overlap, cosine, recall)
-        found = _search(alike, centres, overlap, cosine)
-        if clusters <= overlap or _recall(alike, found, cosine) >= recall:
-            break
-        overlap += 1
+    lengths = distinct.groupBy(F.size("vector").alias("size")).count().where("count > 1").collect()
+    found = distinct.sparkSession.createDataFrame([], LINKED)
+    for length in lengths:
+        found = found.union(_links(distinct.where(F.size("vector") == length["size"]), length["count"], cosine, recall))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     about = distinct.select("content", "id", "copies").join(links, "id", "left").join(classes, F.col("id") == F.col("node"), "left").select(
@@ -165,6 +187,17 @@ def near_vectors(rows: DataFrame, cosine: float = COSINE, recall: float = RECALL
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
 
 
+def _links(alike: DataFrame, count: int, cosine: float, recall: float) -> DataFrame:
+    """Links of different vectors of one length, searched again with more overlap until enough are found."""
+    overlap = 2
+    while True:
+        centres, clusters, overlap = _centres(alike, count, overlap, cosine, recall)
+        found = _search(alike, centres, overlap, cosine)
+        if clusters <= overlap or _recall(alike, found, cosine) >= recall:
+            return found
+        overlap += 1
+
+
 def _unit(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     vectors = column.flatten().to_numpy().reshape(rows, -1)
@@ -178,8 +211,6 @@ def _centres(distinct: DataFrame, count: int, overlap: int, cosine: float, recal
     The pairs are made from vectors that the centres were not fitted to, if there are enough.
     """
     sample = distinct.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE + PAIRS).toPandas()["vector"]
-    if not len(sample):
-        return np.zeros((1, 1)), 1, overlap
     vectors = _unit(pa.array(sample.tolist()), len(sample))
     asked = vectors[-PAIRS:]
     others = barely_near(asked, cosine)
@@ -201,7 +232,7 @@ def _search(distinct: DataFrame, centres: np.ndarray, overlap: int, cosine: floa
 
     def deal(batch: pa.RecordBatch) -> dict:
         vectors = _unit(batch.column("vector"), len(batch))
-        nearest = np.sort(np.argsort(-(vectors @ shared.value.T), 1, kind="stable")[:, :overlap], 1)
+        nearest = nearest_centres(vectors, shared.value, overlap)
         width = nearest.shape[1]
         at = np.repeat(np.arange(len(batch)), width)
         packed = [v.tobytes() for v in vectors]
@@ -231,21 +262,36 @@ def _search(distinct: DataFrame, centres: np.ndarray, overlap: int, cosine: floa
         links, least = np.zeros(len(table), np.int64), ids.copy()
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
             graph = _local_links(ids[a:b], owner[(owner >= a) & (owner < b)] - a, target[(owner >= a) & (owner < b)])
+            group = np.arange(b - a)
             step = max(1, HELD // max(b - a, graph.shape[1] * vectors.shape[1]))
-            for low in range(a, b, step):
-                rows = np.arange(low, min(low + step, b))
-                found = in_range(vectors[a:b], graph, rows - a, cosine)
-                found[np.arange(len(rows)), rows - a] = False
-                least[rows] = np.minimum(ids[rows], np.where(found, ids[a:b], np.iinfo(np.int64).max).min(1))
-                query, node = np.nonzero(found)
-                earlier = (homes[rows[query], :, None] == homes[a + node, None, :]) & (homes[rows[query], :, None] < cluster[a])
-                first = ~earlier.any((1, 2))
-                links[rows] += np.bincount(query[first], copies[a + node[first]], len(rows)).astype(np.int64)
-        linked = least < ids
-        linked |= links > 0
+            for low in range(0, b - a, step):
+                rows = np.arange(low, min(low + step, b - a))
+                query, node = np.nonzero(in_range(vectors[a:b], graph, rows, cosine))
+                unite(group, rows[query], node)
+            order = np.argsort(group, kind="stable") + a
+            for some in np.split(order, np.flatnonzero(np.diff(group[order - a])) + 1):
+                if len(some) > 1:
+                    least[some] = ids[some].min()
+                    links[some] = _counted(vectors[some], homes[some], copies[some], cluster[a], cosine)
+        linked = (least < ids) | (links > 0)
         return {"id": ids[linked], "links": links[linked], "least": least[linked]}
 
-    return map_groups(members.join(graph, "id"), ["cluster"], search, "id long, links long, least long").checkpoint()
+    return map_groups(members.join(graph, "id"), ["cluster"], search, LINKED).checkpoint()
+
+
+def _counted(vectors: np.ndarray, homes: np.ndarray, copies: np.ndarray, cluster: int, cosine: float) -> np.ndarray:
+    """Rows that each vector of a group is linked to, leaving out those that it meets in an earlier cluster."""
+    links = np.zeros(len(vectors), np.int64)
+    step = max(1, HELD // len(vectors))
+    for low in range(0, len(vectors), step):
+        rows = np.arange(low, min(low + step, len(vectors)))
+        near = vectors[rows] @ vectors.T >= cosine
+        near[np.arange(len(rows)), rows] = False
+        for own in homes.T:
+            for other in homes.T:
+                near &= (own[rows, None] != other) | (own[rows, None] >= cluster)
+        links[rows] = near @ copies
+    return links
 
 
 def _local_links(ids: np.ndarray, owner: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -263,7 +309,7 @@ def _local_links(ids: np.ndarray, owner: np.ndarray, target: np.ndarray) -> np.n
 
 
 def _recall(distinct: DataFrame, found: DataFrame, cosine: float) -> float:
-    """Share of the links of AUDITED vectors that the search found; those are compared with every vector."""
+    """Share of the links of AUDITED vectors that the search found, 1 if they have none; those are compared with every vector."""
     asked = distinct.orderBy(F.xxhash64("id", F.lit(2))).select("id", "vector").limit(AUDITED).toPandas()
     shared = distinct.sparkSession.sparkContext.broadcast((asked["id"].to_numpy(), _unit(pa.array(asked["vector"].tolist()), len(asked))))
 

@@ -55,3 +55,41 @@ def test_connected_reaches_the_smallest_number(spark):
     star = [(100, i) for i in range(101, 140)] + [(139, 50)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(chain + star + [(7, 7)], "a long, b long")).collect()}
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 50 for i in [50, *range(100, 140)]}}
+
+
+def _plain_groups(vectors):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    group = np.arange(len(vectors))
+    while (now := np.where(near, group, len(vectors)).min(1)).tolist() != group.tolist():
+        group = now
+    return near.sum(1) - 1, group
+
+
+@pytest.mark.parametrize("cluster", [2000, 100])
+def test_groups_of_chained_vectors(spark, monkeypatch, cluster):
+    """Chains of vectors, 15 degrees from one to the next, whose smallest id stands anywhere."""
+    monkeypatch.setattr(vector_graph, "CLUSTER", cluster)
+    rng = np.random.default_rng(4)
+    angle = np.radians(15) * np.arange(6)
+    planes = [np.linalg.qr(rng.normal(size=(24, 2)))[0] for _ in range(60)]
+    vectors = np.concatenate([np.outer(np.cos(angle), p[:, 0]) + np.outer(np.sin(angle), p[:, 1]) for p in planes])
+    vectors = vectors[rng.permutation(len(vectors))]
+    links, group = _plain_groups(vectors)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_graph.near_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")).collect()}
+    right = np.mean([got[i] == (links[i], group[i]) for i in range(len(vectors))])
+    assert right == 1 if cluster == 2000 else right > 0.95
+
+
+def test_dense_groups_of_two_lengths(spark):
+    rng = np.random.default_rng(6)
+    long, short = _near_groups(rng, 30, 20, 12), _near_groups(rng, 10, 3, 5)
+    ids = rng.permutation(len(long) + len(short))
+    rows = [(int(i), v.tolist(), 0) for i, v in zip(ids, [*long, *short], strict=True)]
+    expected = {}
+    for vectors, names in ((long, ids[: len(long)]), (short, ids[len(long) :])):
+        order = np.argsort(names)
+        links, group = _plain_groups(vectors[order])
+        expected |= {int(names[order][i]): (links[i], names[order][group[i]]) for i in range(len(order))}
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_graph.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == expected
