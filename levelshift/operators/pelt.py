@@ -288,6 +288,16 @@ FREQUENCIES = np.linspace(0.0, 5.0, 65)
 FURTHEST = 37.0
 
 
+def kernel_features(x: np.ndarray, centre: float, gamma: float) -> np.ndarray:
+    """A row of cosines and sines per value, whose products are the Gaussian kernel of two values to within 1e-5."""
+    scaled = np.clip((x - centre) * np.sqrt(2.0 * gamma), -FURTHEST, FURTHEST)
+    weight = np.exp(-0.5 * FREQUENCIES ** 2)
+    weight[1:] *= 2.0
+    scale = np.sqrt(weight / weight.sum())
+    angle = scaled[:, None] * FREQUENCIES
+    return np.hstack([np.cos(angle) * scale, np.sin(angle) * scale])
+
+
 class _RbfCost:
     """Gaussian-kernel cost m - sum_ij K_ij / m, with K_ij = exp(-gamma (x_i - x_j)^2).
 
@@ -301,16 +311,11 @@ class _RbfCost:
         if g.values is None:
             raise ValueError("rbf cost needs the raw values")
         self.pos = g.pos
-        self.gamma = rbf_gamma(g.values)
-        x = np.clip((g.values - np.median(g.values)) * np.sqrt(2.0 * self.gamma), -FURTHEST, FURTHEST)
-        weight = np.exp(-0.5 * FREQUENCIES ** 2)
-        weight[1:] *= 2.0
-        scale = np.sqrt(weight / weight.sum())
+        self.gamma, centre = rbf_gamma(g.values), float(np.median(g.values))
         self.sums = np.zeros((g.pos.shape[0], 2 * FREQUENCIES.shape[0]))
         for low in range(0, g.pos.shape[0] - 1, 1024):
             ends = g.pos[low:low + 1025]
-            angle = x[ends[0]:ends[-1], None] * FREQUENCIES
-            features = np.hstack([np.cos(angle) * scale, np.sin(angle) * scale])
+            features = kernel_features(g.values[ends[0]:ends[-1]], centre, self.gamma)
             self.sums[low + 1:low + ends.shape[0]] = np.add.reduceat(features, ends[:-1] - ends[0], axis=0)
         np.cumsum(self.sums, axis=0, out=self.sums)
 

@@ -13,8 +13,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from levelshift.functions.validity import day_of, valid_point
+from levelshift.functions.validity import day_of, finite, valid_point
 from levelshift.operators.segmentation import breaks_from_segments, first_alerts, segment_series
+from levelshift.operators.shared_search import SPAN, shared_breaks
 from levelshift.sources.tables import metric_points
 
 SERIES = ("user_id", "ds")
@@ -36,12 +37,28 @@ def detect_segments(points: DataFrame, *, penalty: float = 10.0, model: str = "l
 
 def change_points(points: DataFrame, *, penalty: float = 10.0, model: str = "l2", jump: int = 5,
                   prune: bool = True, partitions: int | None = None) -> DataFrame:
-    """One row per interior break of every (user_id, ds) series."""
+    """One row per interior break of every (user_id, ds) series.
+
+    With the ``rbf`` cost, whose search needs many numbers per block, a long
+    series is shared by several tasks; its kernel width is that of 257 of its
+    quantiles.
+    """
+    if model == "rbf" and jump > 1 and prune:
+        return _shared_change_points(points, penalty, model, jump)
     segs = detect_segments(points, penalty=penalty, model=model, jump=jump, prune=prune,
                            partitions=partitions)
     return breaks_from_segments(segs, SERIES).select(*OUTPUT)
 
 
+def _shared_change_points(points: DataFrame, penalty: float, model: str, jump: int) -> DataFrame:
+    found = shared_breaks(usable_points(points), SERIES, model=model, penalty=penalty, jump=jump)
+    breaks = found.select(*SERIES, F.explode(F.arrays_zip("breaks", "times")).alias("b"))
+    in_series = Window.partitionBy(*SERIES).orderBy("cp_index")
+    return breaks.select(*SERIES, F.timestamp_micros("b.times").alias("change_point_ts"), F.col("b.breaks").cast("int").alias("cp_index")).select(
+        "ds", "user_id", "change_point_ts", "cp_index", F.row_number().over(in_series).alias("segment_id"),
+        F.lit(model).alias("model"), F.lit(float(penalty)).alias("penalty"))
+
+
 def change_points_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breaks of every series, l2 cost with penalty 10."""
     return change_points(metric_points(spark, tables_dir))
@@ -73,8 +90,9 @@ def change_points_exhaustive_report(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def change_points_whole_span(points: DataFrame, penalty: float = 10.0) -> DataFrame:
-    """Breaks per user with all of a user's usable points as one series, whatever their day."""
-    segs = segment_series(usable_points(points), ["user_id"], penalties=[penalty])
+    """Breaks per user with all of a user's points as one series, whatever their stored day, even none."""
+    usable = points.select("user_id", "ts", "value").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & finite("value"))
+    segs = segment_series(usable, ["user_id"], penalties=[penalty])
     return breaks_from_segments(segs, ["user_id"]).select(
         "user_id", "change_point_ts", "cp_index", "segment_id", "model", "penalty")
 
@@ -83,6 +101,28 @@ def change_points_whole_span_report(spark: SparkSession, tables_dir: str) -> Dat
     return change_points_whole_span(metric_points(spark, tables_dir))
 
 
+def hot_series_detection_plan(points: DataFrame, size: int = 1440, penalty: float = 10.0, span: int = SPAN) -> DataFrame:
+    """Every series in pieces of ``size`` points, each with the breaks that the unsplit search has there.
+
+    The search over a long series is shared by several tasks, ``span`` blocks of
+    five points each (see ``operators.shared_search``).  Neither number moves,
+    adds or loses a break.  Series under 10 points are left out.
+    """
+    found = shared_breaks(usable_points(points), SERIES, penalty=penalty, span=span)
+    piece = F.floor((F.col("b") - 1) / size).cast("int") + 1
+    breaks = (found.select(*SERIES, F.explode("breaks").alias("b")).groupBy(*SERIES, piece.alias("piece_no"))
+              .agg(F.array_sort(F.collect_list(F.col("b").cast("int"))).alias("breaks")))
+    pieces = found.where(F.col("points").isNotNull()).select(
+        *SERIES, F.col("points").cast("int").alias("points"), F.explode(F.sequence(F.lit(1), F.ceil(F.col("points") / size).cast("int"))).alias("piece_no"))
+    return pieces.join(breaks, [*SERIES, "piece_no"], "left").select(
+        "ds", "user_id", "piece_no", ((F.col("piece_no") - 1) * size).alias("start_pos"), F.least(F.col("piece_no") * size, F.col("points")).alias("end_pos"),
+        F.coalesce("breaks", F.array().cast("array<int>")).alias("breaks"))
+
+
+def hot_series_detection_plan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_series_detection_plan(metric_points(spark, tables_dir))
+
+
 def change_points_by_event_day(points: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Breaks with every point filed under the calendar day of its own timestamp.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,6 +46,17 @@ def session_conf(spark: SparkSession, **settings):
                 spark.conf.set(key, value)
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written as Parquet to a new folder and read again.
+
+    What the write shuffled is removed from the executors' disks at once.
+    """
+    spark = rows.sparkSession
+    with session_conf(spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled=True):
+        rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_path(spark: SparkSession, name: str) -> str:
     """A new folder below the shared one for what a job writes when no folder is named."""
     return work_path(spark, name, unique=True)

@@ -18,6 +18,8 @@ def _gt(a, b):
 def cost(x, s, t, model="l2"):
     seg = np.asarray(x[s:t], dtype=np.float64)
     m = t - s
+    if callable(model):
+        return model(seg)
     if model == "l2":
         mu = seg.mean()
         return float(((seg - mu) ** 2).sum())

@@ -125,17 +125,23 @@ def test_change_points_on_dirty_tables(spark, data_root):
     assert got == _expected_breaks(odd)
 
 
-def test_whole_span_series_join_days(spark, sf0001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_whole_span_series_join_days(spark, data_root, tables):
+    """All points of a user count, whatever their stored day, even none."""
+    folder = os.path.join(data_root, tables)
+    pdf = pd.read_parquet(os.path.join(folder, "metric_points.parquet"))
+    pdf = pdf[pdf.user_id.notna() & pdf.ts.notna() & np.isfinite(pdf.value.astype(float))].sort_values(["user_id", "ts", "value"])
     out = []
-    for (user,), g in _valid_series(sf0001, key=("user_id",)):
+    for user, g in pdf.groupby("user_id"):
         if len(g) < 10:
             continue
         ts = g.ts.to_numpy()
         for no, b in enumerate(search(list(g.value.to_numpy(float)))[:-1], 1):
             out.append((user, pd.Timestamp(ts[b - 1]), b, no))
-    got = sorted((r.user_id, pd.Timestamp(r.change_point_ts), r.cp_index, r.segment_id)
-                 for r in detection.change_points_whole_span_report(spark, sf0001).collect())
-    assert got == sorted(out)
+    points = metric_points(spark, folder)
+    for given in (points, points.withColumn("ds", F.lit(None).cast("string"))):
+        got = sorted((r.user_id, pd.Timestamp(r.change_point_ts), r.cp_index, r.segment_id) for r in detection.change_points_whole_span(given).collect())
+        assert got == sorted(out)
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])

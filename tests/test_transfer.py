@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 
 from levelshift.operators.grouped import grouped_map
+from levelshift.plans import transfer
+from levelshift.session import session_conf
 from levelshift.sources import sinks
 
 
@@ -56,6 +58,19 @@ def test_grouped_map_binds_parameters(spark):
     assert got == {"a": 30.0, "b": 50.0}
 
 
+def test_series_summaries_equal_pandas(spark, sf0001):
+    """The registered grouped map, with series longer than one Arrow batch."""
+    with session_conf(spark, spark__sql__execution__arrow__maxRecordsPerBatch=50):
+        got = transfer.grouped_map_report(spark, sf0001).toPandas()
+    rows = pd.read_parquet(os.path.join(sf0001, "metric_points.parquet"))
+    rows = rows[rows.user_id.notna() & rows.ts.notna() & rows.ds.notna() & np.isfinite(rows.value.astype(float))]
+    want = rows.sort_values(["ts", "value"]).groupby(["user_id", "ds"]).value.agg(n="size", mean="mean", first_value="first", last_value="last").reset_index()
+    want = want[want.n >= 10]
+    assert want.n.max() > 50
+    order = ["user_id", "ds"]
+    pd.testing.assert_frame_equal(got.sort_values(order, ignore_index=True), want.sort_values(order, ignore_index=True), check_dtype=False)
+
+
 def test_micros_sink_stores_zoneless_microseconds(spark, sf0001, scratch):
     import pyarrow.parquet as pq
 
