@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levelshift.functions.validity import day_of, finite
 from levelshift.operators.positions import positions
-from levelshift.plans.detection import segment_stats
+from levelshift.plans.detection import detect_segments, segment_stats
 from levelshift.plans.points import EVENT_COLUMNS, usable
 from levelshift.session import output_path
 from levelshift.sources.tables import metric_points
@@ -72,3 +72,23 @@ def spike_points(points: DataFrame, limit: float = SPIKE) -> DataFrame:
 
 def spike_points_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spike_points(metric_points(spark, tables_dir))
+
+
+def level_forecasts(clean: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """Each user's next reporting day, forecast from the level after its last shift and from the day's plain mean.
+
+    ``actual`` is the mean of the next day with enough points, however far off;
+    a user's last day is still open.  Days under 10 points neither give nor meet
+    a forecast.
+    """
+    segments = detect_segments(clean, penalty=penalty)
+    whole = F.when(F.count(F.lit(1)) == 1, F.max("mean")).otherwise(F.sum(F.col("mean") * F.col("n")) / F.sum("n"))
+    days = segments.groupBy("ds", "user_id").agg(F.max_by("mean", "segment_no").alias("level_forecast"), whole.alias("mean_forecast"))
+    coming = Window.partitionBy("user_id").orderBy("ds")
+    met = days.withColumns({"next_ds": F.lead("ds").over(coming), "actual": F.lead("mean_forecast").over(coming)})
+    return met.select("ds", "user_id", "level_forecast", "mean_forecast", "next_ds", "actual",
+                      *[F.abs(F.col(f"{name}_forecast") - F.col("actual")).alias(f"{name}_error") for name in ("level", "mean")])
+
+
+def level_forecasts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return level_forecasts(clean_points(metric_points(spark, tables_dir)))

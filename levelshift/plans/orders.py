@@ -240,3 +240,50 @@ def country_daily_amount_change_points_report(spark: SparkSession, tables_dir: s
         orders_latest(csv_lines(spark, tables_dir, ORDER_LINES)),
         customers_latest(csv_lines(spark, tables_dir, CUSTOMER_LINES)))
 
+
+def country_shift_drivers(orders: DataFrame, customers: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """What each customer adds to every level shift in its country's daily order total.
+
+    ``before`` and ``after`` are a customer's amounts per day in the stretches on
+    both sides of the shift, counting only days on which the country has orders.
+    The contributions at a shift add up to the step of the country's daily mean.
+    """
+    daily = country_daily_amounts(orders, customers).withColumn("ts", F.col("order_date").cast("timestamp"))
+    stretches = segment_series(daily, ["country"], ts_col="ts", value_col="total", penalties=[penalty])
+    dates = F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))
+    days = stretches.select("country", F.col("segment_no").alias("stretch"), F.explode(dates).alias("order_date"))
+    amounts = (orders.groupBy("customer_id", "order_date").agg(F.sum(F.col("amount").cast("double")).alias("amount"))
+               .join(customers.select("customer_id", "country"), "customer_id").join(days, ["country", "order_date"])
+               .groupBy("country", "stretch", "customer_id").agg(F.sum("amount").alias("amount")))
+    sides = [amounts.select("country", "customer_id", F.col("stretch").alias("shift"), F.col("amount").alias("old"), F.lit(0.0).alias("new")),
+             amounts.select("country", "customer_id", F.col("stretch") - 1, F.lit(0.0), "amount")]
+    both = sides[0].union(sides[1]).groupBy("country", "shift", "customer_id").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    days_after = F.lead("n").over(Window.partitionBy("country").orderBy("segment_no"))
+    shifts = stretches.withColumn("days_after", days_after).where(F.col("end_pos") < F.col("n_points")).select(
+        "country", F.col("segment_no").alias("shift"), F.col("end_pos").alias("cp_index"), F.to_date("end_ts").alias("change_date"), "n", "days_after")
+    before, after = F.col("old") / F.col("n"), F.col("new") / F.col("days_after")
+    return both.join(shifts, ["country", "shift"]).select(
+        "country", "cp_index", "change_date", "customer_id", before.alias("before"), after.alias("after"), (after - before).alias("contribution"))
+
+
+def country_shift_drivers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return country_shift_drivers(orders_latest(csv_lines(spark, tables_dir, ORDER_LINES)),
+                                 customers_latest(csv_lines(spark, tables_dir, CUSTOMER_LINES)))
+
+
+def order_retention(orders: DataFrame) -> DataFrame:
+    """Per week of first order, how many of those customers order again in each later week.
+
+    Weeks begin on Monday.  ``share`` is ``active`` over ``customers``; weeks in
+    which nobody of a cohort orders have no row.
+    """
+    weeks = orders.groupBy("customer_id").agg(F.collect_set(F.trunc("order_date", "week")).alias("weeks"))
+    cohort = F.array_min("weeks").alias("cohort")
+    later = weeks.select(cohort, F.explode("weeks").alias("week")).withColumn("week_no", (F.date_diff("week", "cohort") / 7).cast("int"))
+    active = later.groupBy("cohort", "week_no").agg(F.count(F.lit(1)).alias("active"))
+    customers = F.max("active").over(Window.partitionBy("cohort"))
+    return active.select("cohort", "week_no", customers.alias("customers"), "active", (F.col("active") / customers).alias("share"))
+
+
+def order_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_retention(orders_latest(csv_lines(spark, tables_dir, ORDER_LINES)))
