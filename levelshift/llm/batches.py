@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from levelshift.session import session_conf
-
 SLICE_BYTES = 2 << 20
 
 
@@ -52,14 +50,6 @@ def documents(spark, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/documents.parquet")
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """``rows``, written as Parquet to a new folder and read again; shuffled files of the write are removed at once."""
-    spark = rows.sparkSession
-    with session_conf(spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled=True):
-        rows.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def crc32_of(column: str) -> F.Column:
     """CRC-32 of a number written as text: a stable way to deal rows into folds."""
     return F.crc32(F.col(column).cast("string").cast("binary"))

@@ -14,7 +14,6 @@ phrases do not gather in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from levelshift.llm.batches import documents, map_rows, slices, stored
+from levelshift.llm.batches import documents, map_rows, slices
 from levelshift.llm.groups import binary_rows, map_groups
 from levelshift.llm.words import text_bytes
-from levelshift.session import work_path
+from levelshift.session import stored, work_path
 
 LONGEST = 4
 LEAST = 30
@@ -36,7 +35,7 @@ INSIDE = 80
 #: A phrase whose parts never stand apart scores half of this.
 SCALE = 2_000_000
 #: Bytes of text whose occurrences are kept together.
-SLICE = 8 << 20
+SLICE = 16 << 20
 
 _PIECE_END = np.zeros(256, np.int32)
 _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = 1
@@ -62,7 +61,7 @@ def words_in_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     length = np.add.reduceat(inside, start, dtype=np.int64) if len(start) else start
     words = pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(np.concatenate([[0], np.cumsum(length)])), pa.py_buffer(data[inside])])
     text = np.searchsorted(offsets, start, "right") - 1
-    piece = np.cumsum(_PIECE_END[data])[start] + text
+    piece = np.cumsum(_PIECE_END[data], dtype=np.int32)[start] + text
     position = np.arange(len(start)) + np.concatenate([[0], np.cumsum(np.diff(piece) > 0)])[: len(start)]
     return words, text, position
 
