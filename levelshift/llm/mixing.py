@@ -59,8 +59,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 def round_copies(size: np.ndarray, part: np.ndarray, draw: np.ndarray, settle: bool) -> np.ndarray:
     """Settle fractions ``part`` of documents, keeping the sum of size x part; at most one stays open.
 
-    With ``settle`` the last open one is rounded to the nearer whole number.
+    With ``settle`` the last open one is rounded to the nearer whole number, and
+    shorter documents are taken or left instead to make up for the difference.
+    Documents come in order of falling size.
     """
+    free = np.flatnonzero((part > 0) & (part < 1)).tolist()
     part = part.tolist()
     sizes = size.tolist()
     held = -1
@@ -78,7 +81,12 @@ def round_copies(size: np.ndarray, part: np.ndarray, draw: np.ndarray, settle: b
             part[at] = float(round(share)) if abs(share - round(share)) < 1e-9 else share
         held = held if 0 < part[held] < 1 else i if 0 < part[i] < 1 else -1
     if settle and held >= 0:
+        over = (float(part[held] >= 0.5) - part[held]) * sizes[held]
         part[held] = float(part[held] >= 0.5)
+        for i in free:
+            if i != held and sizes[i] <= abs(over) and part[i] == (over > 0):
+                part[i] = 1.0 - part[i]
+                over -= sizes[i] if over > 0 else -sizes[i]
     return np.array(part, float)
 
 
