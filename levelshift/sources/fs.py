@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def finished(spark: SparkSession, path: str) -> set[str]:
     """Names of the folders right below ``path`` that a write has completed."""
     p, fs = _fs(spark, path)

@@ -27,6 +27,7 @@ from levelshift.session import session_conf
 from levelshift.sources import fs
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNTS = "user_id string, ds string, n bigint, first_ts timestamp, last_ts timestamp"
 
 
 def point_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -69,7 +70,9 @@ def stream_point_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> Dat
     with session_conf(spark, **{"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
         _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
              .foreachBatch(publish))
-    return spark.read.parquet(out_dir).select("user_id", "ds", "n", "first_ts", "last_ts")
+    if not fs.exists(spark, out_dir):       # no file has arrived yet
+        return spark.createDataFrame([], COUNTS)
+    return spark.read.schema(COUNTS).parquet(out_dir)
 
 
 # ---------------------------------------------------------------- dedupe

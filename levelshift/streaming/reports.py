@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levelshift.session import output_path
+from levelshift.session import output_path, table_path
+from levelshift.sources import fs
 from levelshift.streaming import jobs
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table as a stream, be it one file or a folder of files."""
+    table = table_path(tables_dir, "metric_points")
+    if fs.is_folder(spark, table):
+        return jobs.point_stream(spark, table)
     return jobs.point_stream(spark, tables_dir, "metric_points.parquet")
 
 

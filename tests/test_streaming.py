@@ -3,11 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from levelshift.plans import jobs, points
 from levelshift.streaming import jobs as S
+from levelshift.streaming import reports
 
 
 def _split(spark, tables, folder, parts=3):
@@ -112,3 +114,19 @@ def test_marks_cut_off_by_a_stop_do_not_count(spark, sf0001, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     late = S.stream_late_rows(stream, f"{scratch}/on-time", f"{scratch}/late-rows", f"{scratch}/late", f"{scratch}/checkpoint-late")
     assert late.count() >= 0
+
+
+@pytest.mark.parametrize("report", ["stream_point_counts_report", "stream_quarantine_report", "stream_dedupe_points_report"])
+def test_a_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path, report):
+    _split(spark, sf0001, str(tmp_path / "metric_points.parquet"), parts=3)
+    whole = tmp_path / "one"
+    whole.mkdir()
+    parts = sorted((tmp_path / "metric_points.parquet").iterdir())
+    pq.write_table(pa.concat_tables([pq.read_table(str(p)) for p in parts]), str(whole / "metric_points.parquet"))
+    got = _set(getattr(reports, report)(spark, str(tmp_path)))
+    assert got and got == _set(getattr(reports, report)(spark, str(whole)))
+
+
+def test_streams_without_files_give_no_rows(spark, tmp_path, scratch):
+    stream = S.point_stream(spark, str(tmp_path))
+    assert S.stream_point_counts(stream, f"{scratch}/out", f"{scratch}/counted").isEmpty()
