@@ -97,7 +97,7 @@ def stream_quarantine(stream: DataFrame, usable_dir: str, quarantine_dir: str, c
          .option("checkpointLocation", f"{checkpoint}/usable").option("path", usable_dir))
     _run(tagged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
          .option("checkpointLocation", f"{checkpoint}/quarantine").option("path", quarantine_dir))
-    return spark.read.parquet(quarantine_dir).select(*EVENT_COLUMNS, "reason")
+    return spark.read.schema(tagged.schema).parquet(quarantine_dir)
 
 
 # ---------------------------------------------------------------- change points

@@ -130,3 +130,4 @@ def test_a_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_pat
 def test_streams_without_files_give_no_rows(spark, tmp_path, scratch):
     stream = S.point_stream(spark, str(tmp_path))
     assert S.stream_point_counts(stream, f"{scratch}/out", f"{scratch}/counted").isEmpty()
+    assert S.stream_quarantine(stream, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/split").isEmpty()
