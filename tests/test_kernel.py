@@ -149,3 +149,26 @@ def test_first_alert_is_the_shortest_beginning_with_a_break(values, penalty):
     found = ((t, search(values[:t], penalty)) for t in range(10, len(values) + 1))
     want = next(((t, ends[0]) for t, ends in found if len(ends) > 1), None)
     assert first_alert(accumulate(np.array(values, dtype=float), jump=1), penalty) == want
+
+
+@pytest.mark.parametrize("jump, penalty", [(5, 1e3), (5, 1e6), (1, 1e4)])
+def test_long_quiet_stretches_keep_few_starts(monkeypatch, jump, penalty):
+    """Made-up levels with noise: few starts stay in play, and the breaks are those of the plain search."""
+    from levelshift.operators import pelt
+
+    rng = np.random.default_rng(5)
+    x = np.repeat([0.0, 4.0, 1.0], [900, 500, 600]) * jump + rng.normal(size=2000)
+    left, may_win = [], pelt._may_win
+
+    def watched(*args):
+        may = may_win(*args)
+        left.append(int(may.sum()))
+        return may
+
+    monkeypatch.setattr(pelt, "_may_win", watched)
+    got = segment_ends(accumulate(x, jump=jump), penalty)
+    assert left and max(left) < 40
+    monkeypatch.setattr(pelt, "_may_win", lambda pos, *_: np.ones(len(pos), bool))
+    assert got == segment_ends(accumulate(x, jump=jump), penalty)
+    if jump > 1:
+        assert got == search(x, penalty, jump=jump)
