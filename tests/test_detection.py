@@ -241,3 +241,21 @@ def test_alerts_cover_all_series_with_breaks(spark, sf0001, searched):
 def test_series_breakpoints(spark, sf0001, searched):
     got = {(r.ds, r.user_id): (r.n_points, r.ends) for r in detection.series_breakpoints_report(spark, sf0001).collect()}
     assert got == {key: (found[-1], found) for key, found in searched[1].items()}
+
+
+def test_a_long_group_is_held_once():
+    import tracemalloc
+
+    import pandas as pd
+
+    from levelshift.operators.batches import groups
+
+    def batches():
+        for _ in range(50):
+            yield pd.DataFrame({"k": 1, "a": np.arange(20_000.0), "b": np.arange(20_000.0)})
+
+    tracemalloc.start()
+    for _, group in groups(batches(), ["k"], {c: (lambda b, c=c: b[c].to_numpy().copy()) for c in "ab"}):
+        held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(group["a"]) == 1_000_000 and held < 1.3 * (group["a"].nbytes + group["b"].nbytes)
