@@ -84,3 +84,10 @@ def test_no_points(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert shared_breaks(empty).count() == 0 and detection.hot_series_detection_plan(empty).count() == 0
     assert shared_breaks(empty, model="rbf").count() == 0
+
+
+def test_kernel_search_keeps_no_states(spark, made, monkeypatch, tmp_path):
+    monkeypatch.setattr("levelshift.operators.shared_search.work_path", lambda *_, **__: str(tmp_path / "states"))
+    found = shared_breaks(_series(spark, made), model="rbf", span=20).collect()
+    assert {r.user_id: r.points for r in found} == {name: len(x) for name, x in made.items() if len(x) >= 10}
+    assert not list(tmp_path.iterdir())
