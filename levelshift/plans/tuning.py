@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelshift.operators.segmentation import segment_series, smallest_penalty_for_budget
+from levelshift.operators.segmentation import breaks_by_penalty, smallest_penalty_for_budget
 from levelshift.plans.detection import usable_points
 from levelshift.sources.tables import metric_points, planted_breaks
 
@@ -26,10 +26,8 @@ TRAIN_UNTIL = "2025-03-07"
 
 def breaks_per_penalty(points: DataFrame, penalties: Sequence[float]) -> DataFrame:
     """Per examined series and penalty: the sorted interior break positions."""
-    segs = segment_series(usable_points(points), ["user_id", "ds"], penalties=penalties)
-    return (segs.groupBy("ds", "user_id", "penalty")
-            .agg(F.sort_array(F.collect_list(F.when(F.col("end_pos") < F.col("n_points"),
-                                                    F.col("end_pos")))).alias("detected")))
+    found = breaks_by_penalty(usable_points(points), penalties, ["user_id", "ds"])
+    return found.select("ds", "user_id", "penalty", F.col("breaks").alias("detected"))
 
 
 def penalty_sweep(points: DataFrame, penalties: Sequence[float] = SWEEP) -> DataFrame:

@@ -73,3 +73,9 @@ def test_budget_penalty_is_the_first_that_fits(spark, sf0001):
         assert r.penalty is not None and len(search(x, r.penalty)) - 1 == r.breaks <= 1
         if r.penalty > 10:
             assert len(search(x, r.penalty / 2)) - 1 > 1
+
+
+def test_breaks_of_a_series_are_not_gathered_again(spark, sf0001, capsys):
+    tuning.penalty_sweep(metric_points(spark, sf0001)).explain()
+    after_search = capsys.readouterr().out.split("MapInPandas")[0]
+    assert "Exchange" not in after_search and "Aggregate" not in after_search
