@@ -77,10 +77,13 @@ def labelled_series(planted: DataFrame) -> DataFrame:
 
 
 def match_counts(points: DataFrame, planted: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """Per labelled series and penalty: planted, detected and matched counts."""
+    """Per labelled series and penalty: planted, detected and matched counts.
+
+    Labels meet the breaks, not the points: a join of points by series would
+    bring all points of a long series to one task, which then ranks them too.
+    """
     labels = labelled_series(planted)
-    pts = usable_points(points).join(labels.select("user_id", "ds"), ["user_id", "ds"], "left_semi")
-    det = breaks_per_penalty(pts, penalties)
+    det = breaks_per_penalty(points, penalties)
     grid = labels.withColumn("penalty", F.explode(F.array(*[F.lit(float(p)) for p in penalties])))
     j = grid.join(det, ["user_id", "ds", "penalty"], "left").withColumn(
         "detected", F.coalesce("detected", F.array().cast("array<int>")))

@@ -1,5 +1,6 @@
 """Penalty studies and accuracy against plain re-statements over pandas."""
 
+import re
 import os
 
 import numpy as np
@@ -75,6 +76,12 @@ def test_budget_penalty_is_the_first_that_fits(spark, sf0001):
             assert len(search(x, r.penalty / 2)) - 1 > 1
 
 
+def test_points_of_a_labelled_series_are_ranked_in_many_tasks(spark, sf0001, capsys):
+    tuning.match_counts(metric_points(spark, sf0001), planted_breaks(spark, sf0001), [10.0]).explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" not in plan and re.search(r"hashpartitioning\(user_id#\d+, ds#\d+, _piece#\d+L?", plan)
+
+
 def test_breaks_of_a_series_are_not_gathered_again(spark, sf0001, capsys):
     tuning.penalty_sweep(metric_points(spark, sf0001)).explain()
     after_search = capsys.readouterr().out.split("MapInPandas")[0]
