@@ -172,3 +172,25 @@ def test_long_quiet_stretches_keep_few_starts(monkeypatch, jump, penalty):
     assert got == segment_ends(accumulate(x, jump=jump), penalty)
     if jump > 1:
         assert got == search(x, penalty, jump=jump)
+
+
+@pytest.mark.parametrize("penalty", [10.0, 300.0])
+def test_long_quiet_stretches_keep_few_l1_starts(monkeypatch, penalty):
+    """Made-up levels with noise: few starts stay in play, and the breaks are those of the plain search."""
+    from levelshift.operators import pelt
+
+    rng = np.random.default_rng(7)
+    x = np.repeat([0.0, 4.0, 1.0, 1.5], [900, 500, 600, 1000]) + rng.normal(size=3000)
+    left, may_win = [], pelt._Levels.may_win
+
+    def watched(*args):
+        may = may_win(*args)
+        left.append(int(may.sum()))
+        return may
+
+    monkeypatch.setattr(pelt._Levels, "may_win", watched)
+    got = segment_ends(accumulate(x, keep_values=True), penalty, model="l1")
+    assert left and max(left) < 80
+    monkeypatch.setattr(pelt, "MANY", 10_000)
+    assert got == segment_ends(accumulate(x, keep_values=True), penalty, model="l1")
+    assert got == search(x, penalty, model="l1")
