@@ -58,6 +58,22 @@ def test_grouped_map_binds_parameters(spark):
     assert got == {"a": 30.0, "b": 50.0}
 
 
+def test_short_groups_reach_python_together(spark):
+    """Whole groups, NULL keys included, though batches cut them and many share a batch."""
+    def _lengths(key, pdf):
+        assert pdf.index[0] == 0 and pdf.k.isna().all() == (key[0] is None)
+        return pd.DataFrame({"k": [key[0]], "rows": [len(pdf)], "total": [float(pdf.v.sum())]})
+
+    # made-up groups for the test
+    rows = [(None if k == 7 else f"g{k}", float(v)) for k in range(40) for v in range(k + 1)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    with session_conf(spark, spark__sql__execution__arrow__maxRecordsPerBatch=17):
+        found = grouped_map(df, ["k"], _lengths, "k string, rows long, total double")
+        got = sorted(tuple(r) for r in found.fillna("none").collect())
+    assert got == sorted(("none" if k == 7 else f"g{k}", k + 1, k * (k + 1) / 2) for k in range(40))
+    assert "MapInPandas" in found._jdf.queryExecution().toString().replace("FlatMapGroupsInPandas", "")
+
+
 def test_series_summaries_equal_pandas(spark, sf0001):
     """The registered grouped map, with series longer than one Arrow batch."""
     with session_conf(spark, spark__sql__execution__arrow__maxRecordsPerBatch=50):
