@@ -194,3 +194,15 @@ def test_long_quiet_stretches_keep_few_l1_starts(monkeypatch, penalty):
     monkeypatch.setattr(pelt, "MANY", 10_000)
     assert got == segment_ends(accumulate(x, keep_values=True), penalty, model="l1")
     assert got == search(x, penalty, model="l1")
+
+
+@pytest.mark.parametrize("jump", [1, 5])
+def test_searches_side_by_side_equal_single_ones(jump):
+    """Made-up series of many lengths, one of them long and quiet enough to be thinned out."""
+    from levelshift.operators.pelt import ends_side_by_side
+
+    rng = np.random.default_rng(3)
+    lengths = [10, 11, 2500, 37, 56, 200, 10]
+    grids = [accumulate(np.repeat(rng.integers(0, 9, 5), n // 5 + 1)[:n] + rng.integers(-2, 3, n) / 2, jump=jump) for n in lengths]
+    penalties = [1.0, 10.0, 1000.0]
+    assert ends_side_by_side(grids, penalties) == [[segment_ends(g, p) for p in penalties] for g in grids]
