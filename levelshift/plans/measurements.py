@@ -9,7 +9,7 @@ from levelshift.functions.validity import day_of, finite
 from levelshift.operators.positions import positions
 from levelshift.plans.detection import detect_segments, segment_stats
 from levelshift.plans.points import EVENT_COLUMNS, usable
-from levelshift.session import output_path
+from levelshift.session import output_path, stored, work_path
 from levelshift.sources.tables import metric_points
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -91,4 +91,6 @@ def level_forecasts(clean: DataFrame, penalty: float = 10.0) -> DataFrame:
 
 
 def level_forecasts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return level_forecasts(clean_points(metric_points(spark, tables_dir)))
+    """Forecasts from the clean table, which is stored first: detection reads it twice."""
+    clean = clean_points(metric_points(spark, tables_dir))
+    return level_forecasts(stored(clean, work_path(spark, "level-forecasts", unique=True)))

@@ -60,3 +60,11 @@ def test_forecasts_of_the_next_day(spark, sf0001):
     for key, expected in want.items():
         assert got[key][2] == expected[2]
         assert all(a == b if b is None else np.isclose(a, b, atol=1e-6) for a, b in zip(got[key][:2] + got[key][3:], expected[:2] + expected[3:]))
+
+
+def test_forecasts_read_a_stored_clean_table(spark, sf0001):
+    """Detection reads its points twice; they are cleaned only once."""
+    from levelshift.plans.measurements import level_forecasts_report
+
+    files = level_forecasts_report(spark, sf0001).inputFiles()
+    assert files and all("level-forecasts" in f for f in files)
