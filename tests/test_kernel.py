@@ -206,3 +206,17 @@ def test_searches_side_by_side_equal_single_ones(jump):
     grids = [accumulate(np.repeat(rng.integers(0, 9, 5), n // 5 + 1)[:n] + rng.integers(-2, 3, n) / 2, jump=jump) for n in lengths]
     penalties = [1.0, 10.0, 1000.0]
     assert ends_side_by_side(grids, penalties) == [[segment_ends(g, p) for p in penalties] for g in grids]
+
+
+def test_long_series_are_not_held_twice():
+    import tracemalloc
+
+    ts = np.arange(100_000)
+    acc = SeriesAccumulator(1)
+    tracemalloc.start()
+    for low in range(0, ts.shape[0], 5000):
+        acc.feed(np.sin(ts[low:low + 5000]), ts[low:low + 5000])
+    g = acc.finish()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert g.n == ts.shape[0] and peak < 70 * g.n       # five columns take 40 bytes a point
