change_point_resume: store the pending days once, by day

Symptom: Every day of a resumable run read the whole table twice, so the reading grew with the number of days.
Evidence: Over 9.3 million points and ten days, 196.0 million rows were read, with 826 CPU seconds a GB and 34 s.
Fix: The usable points of the days left to do are written once, a folder for each day; each day's detection reads its own folder. Days are still written and marked one by one, the copy is removed at the end, and a day's shuffle files are removed when its job ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1632 -> 1711 s, shuffle 3.48 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 20.52 -> 2.93 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5534 -> 5303 s, shuffle 20.52 -> 20.46 GB, spill 0.00 -> 0.00 GB, read 122.01 -> 17.46 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 2338 -> 1791 s, shuffle 3.43 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 3.05 GB, longest task 186 -> 144 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from levelshift import schemas
 from levelshift.functions.validity import require_day, well_formed_day
 from levelshift.operators.segmentation import breaks_from_segments, segment_series
-from levelshift.plans.detection import OUTPUT, change_points
+from levelshift.plans.detection import OUTPUT, change_points, usable_points
 from levelshift.session import output_path, session_conf, table_path, work_path
 from levelshift.sources import fs
 from levelshift.sources.sinks import write_parquet_micros, write_parquet_overwrite
 from levelshift.sources.tables import breaks_archive, read_parquet
 
 DONE_MARKERS = "_days_done"
+#: A task that stores points by day keeps files of so many days open; with more days it sorts the rest.
+OPEN_DAYS = 32
 
 
 def read_points(spark: SparkSession, points_path: str) -> DataFrame:
@@ -156,6 +158,14 @@ def done_days(spark: SparkSession, out_dir: str, days: Iterable[str], penalty: f
     return sorted(r.ds for r in rows.collect())
 
 
+def points_by_day(points: DataFrame, days: list[str], path: str) -> DataFrame:
+    """The usable points of some days, stored in a folder for each day and read again."""
+    spark = points.sparkSession
+    with session_conf(spark, spark__sql__maxConcurrentOutputFileWriters=OPEN_DAYS):
+        usable_points(points).where(F.col("ds").isin(days)).write.partitionBy("ds").parquet(path)
+    return read_points(spark, path)
+
+
 def change_point_resume(spark: SparkSession, points_path: str, out_dir: str, days: Iterable[str],
                         penalty: float = 10.0, concurrent_days: int = 1) -> DataFrame:
     """A multi-day backfill that can be stopped at any moment and started again.
@@ -165,10 +175,28 @@ def change_point_resume(spark: SparkSession, points_path: str, out_dir: str, day
     restart skips days marked with the same penalty.  The result lists only marked days, so a partly
     written day is never visible.  ``concurrent_days`` > 1 submits that many
     day jobs at once from driver threads; each is still marked on its own.
+
+    The points of the days left to do are first stored by day, so the table is
+    read once and not for every day; that copy is removed at the end, and what a
+    day's job shuffled when it ends.
     """
     days = sorted(set(require_day(d) for d in days))
-    points = read_points(spark, points_path)
     finished = set(done_days(spark, out_dir, days, penalty))
+    pending = [d for d in days if d not in finished]
+    if pending:
+        staging = work_path(spark, "points_by_day", unique=True)
+        try:
+            points = points_by_day(read_points(spark, points_path), pending, staging)
+            with session_conf(spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled=True):
+                detect_days(points, out_dir, pending, penalty, concurrent_days)
+        finally:
+            fs.delete_own(spark, staging)
+    return read_days(spark, out_dir, done_days(spark, out_dir, days, penalty))
+
+
+def detect_days(points: DataFrame, out_dir: str, days: list[str], penalty: float, concurrent_days: int) -> None:
+    """Write and mark the breaks of each day, ``concurrent_days`` at once."""
+    spark = points.sparkSession
 
     def run_day(ds: str) -> None:
         if fs.exists(spark, marker(out_dir, ds)):
@@ -176,17 +204,15 @@ def change_point_resume(spark: SparkSession, points_path: str, out_dir: str, day
         write_day(day_change_points(points, ds, penalty), out_dir, ds)
         mark_day(spark, out_dir, ds, penalty)
 
-    pending = [d for d in days if d not in finished]
-    if concurrent_days > 1 and len(pending) > 1:
+    if concurrent_days > 1 and len(days) > 1:
         from concurrent.futures import ThreadPoolExecutor
 
         with ThreadPoolExecutor(max_workers=concurrent_days) as pool:
-            for f in [pool.submit(run_day, d) for d in pending]:
+            for f in [pool.submit(run_day, d) for d in days]:
                 f.result()
     else:
-        for ds in pending:
+        for ds in days:
             run_day(ds)
-    return read_days(spark, out_dir, done_days(spark, out_dir, days, penalty))
 
 
 def distinct_days(points: DataFrame) -> DataFrame:

@@ -88,6 +88,31 @@ def test_resume_after_a_stop_equals_one_run(spark, sf001, scratch, monkeypatch):
     assert _set(got) == _set(want)
 
 
+def test_resume_reads_the_table_once_for_all_days(spark, sf0001, scratch, monkeypatch):
+    """Each day is detected from its own folder of a copy, which is gone afterwards."""
+    real, read = jobs.write_day, {}
+
+    def write(result, table_dir, ds):
+        read[ds] = result.inputFiles(), result._jdf.queryExecution().executedPlan().toString()
+        real(result, table_dir, ds)
+
+    monkeypatch.setattr(jobs, "write_day", write)
+    table = os.path.join(sf0001, "metric_points.parquet")
+    days = ["2025-03-02", "2025-03-05", "2024-01-01"]
+    assert jobs.change_point_resume(spark, table, f"{scratch}/out", days).count() > 0
+    assert sorted(read) == sorted(days)
+    for ds, (files, plan) in read.items():
+        assert files and not any(f.endswith("metric_points.parquet") for f in files)
+        assert f" = {ds})" in plan.split("PartitionFilters: ")[1].split(", PushedFilters")[0]
+        assert not any(fs.exists(spark, f) for f in files)
+
+
+def test_resume_over_days_without_points_gives_no_rows(spark, sf0001, scratch):
+    table = os.path.join(sf0001, "metric_points.parquet")
+    assert jobs.change_point_resume(spark, table, f"{scratch}/out", ["2024-01-01"]).isEmpty()
+    assert jobs.change_point_resume(spark, table, f"{scratch}/none", []).isEmpty()
+
+
 def test_compact_archive_in_place(spark, sf001, scratch):
     path = f"{scratch}/archive_copy"
     src = spark.read.schema(schemas.CHANGE_POINT_SCHEMA).parquet(os.path.join(sf001, "breaks_archive.parquet"))
