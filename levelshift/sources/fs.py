@@ -30,6 +30,12 @@ def finished(spark: SparkSession, path: str) -> set[str]:
     return {f.getName() for f in found if exists(spark, f"{f}/_SUCCESS")}
 
 
+def matching(spark: SparkSession, pattern: str) -> set[str]:
+    """Names of the files and folders whose path matches a pattern such as ``/table/batch=*/ds=*``."""
+    p, fs = _fs(spark, pattern)
+    return {status.getPath().getName() for status in fs.globStatus(p) or []}
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run."""
     p, fs = _fs(spark, path)

@@ -15,7 +15,7 @@ repeating rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from levelshift import schemas
@@ -123,6 +123,10 @@ class _DayDetector:
         return (self.spark.read.schema(schemas.EVENTS_SCHEMA)
                 .option("basePath", self.staging).parquet(self.staging).select(*EVENT_COLUMNS))
 
+    def staged_days(self, batch: str = "*") -> set[str]:
+        """Days with rows in any batch, or in one, by the names of their folders."""
+        return {name.removeprefix("ds=") for name in fs.matching(self.spark, f"{self.staging}/batch={batch}/ds=*")}
+
     def emitted_days(self) -> set[str]:
         return fs.finished(self.spark, f"{self.out_dir}/_days")
 
@@ -130,11 +134,12 @@ class _DayDetector:
         if not days:
             return
         pts = self.staged().where(F.col("ds").isin(days))
-        result = change_points(pts).checkpoint()
+        found = Observation()
+        result = change_points(pts).observe(found, F.collect_set("ds").alias("days"))
         with session_conf(self.spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             result.write.mode("overwrite").partitionBy("ds").parquet(self.out_dir)
         # a day without breaks writes no partition: replace its folder with an empty file
-        written = {r.ds for r in result.select("ds").distinct().collect()}
+        written = set(found.get["days"])
         empty = self.spark.createDataFrame([], schemas.CHANGE_POINT_SCHEMA)
         for d in sorted(set(days) - written):
             write_day(empty, self.out_dir, d)
@@ -143,28 +148,27 @@ class _DayDetector:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(valid_point() & well_formed_day("ds")).select(*EVENT_COLUMNS)
-        rows.write.mode("overwrite").partitionBy("ds").parquet(f"{self.staging}/batch={batch_id}")
-        stats = rows.agg(F.max("ts").alias("max_ts"),
-                         F.collect_set("ds").alias("days")).first()
-        self.spark.createDataFrame([(batch_id, stats.max_ts)], "batch_id long, max_ts timestamp").write.mode(
-            "overwrite").parquet(f"{self.marks}/batch={batch_id}")
+        seen = Observation()
+        rows.observe(seen, F.max(F.unix_micros("ts")).alias("latest")).write.mode("overwrite").partitionBy("ds").parquet(
+            f"{self.staging}/batch={batch_id}")
+        mark = self.spark.createDataFrame([(batch_id, seen.get["latest"])], "batch_id long, latest long")
+        mark.select("batch_id", F.timestamp_micros("latest").alias("max_ts")).write.mode("overwrite").parquet(
+            f"{self.marks}/batch={batch_id}")
         wm = _watermark(self.spark, self.marks, batch_id + 1)
         if wm is None:
             return
         emitted = self.emitted_days()
-        touched = set(stats.days or [])
-        closed = (self.staged().select("ds").distinct()
+        touched = self.staged_days(str(batch_id))
+        waiting = [(d,) for d in sorted(self.staged_days() - emitted)]
+        closed = (self.spark.createDataFrame(waiting, "ds string")
                   .where(F.to_timestamp(F.date_add(F.to_date("ds"), 1))
                          + F.make_dt_interval(F.lit(0), F.lit(self.lateness_hours)) <= F.lit(wm)))
         ready = {r.ds for r in closed.collect()}
-        self.detect(sorted((ready - emitted) | (touched & emitted)))
+        self.detect(sorted(ready | (touched & emitted)))
 
     def finish(self) -> None:
         """At the end of the stream every staged day counts as complete."""
-        if not fs.exists(self.spark, self.staging):
-            return
-        days = {r.ds for r in self.staged().select("ds").distinct().collect()}
-        self.detect(sorted(days - self.emitted_days()))
+        self.detect(sorted(self.staged_days() - self.emitted_days()))
 
 
 def stream_change_points(stream: DataFrame, out_dir: str, work_dir: str, checkpoint: str,

@@ -82,6 +82,39 @@ def test_change_points_stream_equals_backfill(spark, sf0001, stream_input, scrat
     assert _set(got) == _set(want)
 
 
+def test_a_batch_is_read_once(spark, sf0001, scratch):
+    """The latest time and the days of a batch come from the write that stages it."""
+    points = jobs.read_points(spark, os.path.join(sf0001, "metric_points.parquet"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(len(b))
+            yield b
+
+    detector = S._DayDetector(spark, f"{scratch}/work", f"{scratch}/out", 24)
+    detector(points.mapInPandas(counted, points.schema), 0)
+    assert read.value == points.count()
+    real = jobs.distinct_days(points.where(S.valid_point()))
+    assert detector.staged_days() == {r.ds for r in real.collect()}
+    latest = spark.read.parquet(f"{scratch}/work/watermarks").first().max_ts
+    assert latest == max(r.ts for r in points.where(S.valid_point() & S.well_formed_day("ds")).collect())
+
+
+def test_batches_without_usable_rows_or_breaks(spark, scratch):
+    """Made-up rows: a batch that has none to use, then a level day, then one that shifts."""
+    schema = "user_id string, t long, value double, ds string"
+    rows = lambda ds, high: [("u1", i * 60, high if i >= 50 else 0.0, ds) for i in range(100)]
+    batches = [[], [(None, 0, 1.0, "2025-03-01"), ("u1", 0, 1.0, "no day")], rows("2025-03-01", 0.0), rows("2025-03-02", 50.0)]
+    detector = S._DayDetector(spark, f"{scratch}/work", f"{scratch}/out", 24)
+    for i, batch in enumerate(batches):
+        made = spark.createDataFrame(batch, schema)
+        detector(made.selectExpr("user_id", "timestamp_seconds(t) AS ts", "value", "ds"), i)
+        detector.finish()
+    assert detector.emitted_days() == {"2025-03-01", "2025-03-02"}
+    assert [(r.ds, r.cp_index) for r in jobs.read_days(spark, f"{scratch}/out", detector.emitted_days()).collect()] == [("2025-03-02", 50)]
+
+
 def test_rows_after_their_day_closed_go_to_the_late_output(spark, sf001, tmp_path, scratch):
     table = pq.read_table(os.path.join(sf001, "metric_points.parquet"))
     folder = str(tmp_path / "arrivals")
